@@ -36,6 +36,7 @@ LENIENT_NOISE = r"[¥￥$€£,元天]"
 _TIME = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?"
 DATE_DASH = rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}{_TIME}$"
 DATE_SLASH = rf"^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}{_TIME}$"
+DATE_SHAPE = rf"^[0-9]{{4}}(-[0-9]{{1,2}}-[0-9]{{1,2}}|/[0-9]{{1,2}}/[0-9]{{1,2}}){_TIME}$"
 _DATE_PARTS = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
 SERIAL_LOW, SERIAL_HIGH = 40000, 60000
 SERIAL_EPOCH = "1899-12-30"
@@ -82,26 +83,27 @@ def whole_number(col: Column | str) -> Column:
     return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.try_cast("long"))
 
 
-def parse_timestamp(col: Column | str) -> Column:
+def parse_timestamp(col: Column | str, stripped: bool = False) -> Column:
     """Parse an order-time text into ``timestamp_ntz``.
 
     A whole number strictly between 40000 and 60000 is a spreadsheet day
     serial (days after 1899-12-30); eight digits are ``yyyyMMdd``; otherwise
     ``yyyy-M-d`` or ``yyyy/M/d`` with an optional ``H:mm`` or ``H:mm:ss``.
-    Impossible dates and any other text are null.
+    Impossible dates and any other text are null. Pass ``stripped=True`` when
+    the outer white space was already removed in an earlier projection.
     """
-    s = strip_outer(col)
+    s = _c(col) if stripped else strip_outer(col)
     serial = F.when(s.rlike(r"^[0-9]{1,9}$"), s.try_cast("int"))
     serial_ts = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial).cast("timestamp_ntz")
+    parts = F.split(s, "[-/ :]")
 
     def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(s, _DATE_PARTS, i), F.lit("")).try_cast("int")
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
     zero = F.lit(0)
+    seconds = F.coalesce(part(6), zero)
     ymd = F.try_make_timestamp_ntz(
-        part(1), part(2), part(3),
-        F.coalesce(part(4), zero), F.coalesce(part(5), zero), F.coalesce(part(6), zero),
-    )
+        part(1), part(2), part(3), F.coalesce(part(4), zero), F.coalesce(part(5), zero), seconds)
     eight = F.try_make_timestamp_ntz(
         F.substring(s, 1, 4).try_cast("int"), F.substring(s, 5, 2).try_cast("int"),
         F.substring(s, 7, 2).try_cast("int"), zero, zero, zero,
@@ -109,7 +111,7 @@ def parse_timestamp(col: Column | str) -> Column:
     return (
         F.when((serial > SERIAL_LOW) & (serial < SERIAL_HIGH), serial_ts)
         .when(s.rlike(r"^[0-9]{8}$"), eight)
-        .when((s.rlike(DATE_DASH) | s.rlike(DATE_SLASH)) & (F.coalesce(part(6), zero) < 60), ymd)
+        .when(s.rlike(DATE_SHAPE) & (seconds < 60), ymd)
     )
 
 

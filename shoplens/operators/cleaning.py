@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.parsing import (
     MONEY, money, money_sql, parse_timestamp, parse_timestamp_sql, plain_decimal,
-    plain_decimal_sql,
+    plain_decimal_sql, strip_outer,
 )
 
 CLEAN_COLUMNS = (
@@ -54,13 +54,18 @@ def _optional(df: DataFrame, name: str) -> Column:
 def clean_detail_orders(raw: DataFrame) -> DataFrame:
     """Deduplicate and type raw detail rows; see the module docstring."""
     first = keep_first(raw, "order_id")
+    # Strip the time texts once; the parsers below read each stripped text several times.
+    first = first.select(
+        "*",
+        *[strip_outer(_optional(first, c)).alias(f"_{c}") for c in ("order_date", "shipped_at", "delivered_at")],
+    )
     price = money("unit_price")
     quantity = plain_decimal("quantity")
     cols = {
         "order_id": F.col("order_id"),
         "line_no": F.col("line_no"),
         "raw_date": F.col("order_date"),
-        "order_ts": parse_timestamp("order_date"),
+        "order_ts": parse_timestamp("_order_date", stripped=True),
         "channel": F.col("channel"),
         "product_id": F.col("product_id"),
         "product_name": F.col("product_name"),
@@ -75,8 +80,8 @@ def clean_detail_orders(raw: DataFrame) -> DataFrame:
         "ship_sla_days": plain_decimal(_optional(first, "ship_sla_days")),
         "carrier": _optional(first, "carrier"),
         "delivery_sla_days": plain_decimal(_optional(first, "delivery_sla_days")),
-        "shipped_ts": parse_timestamp(_optional(first, "shipped_at")),
-        "delivered_ts": parse_timestamp(_optional(first, "delivered_at")),
+        "shipped_ts": parse_timestamp("_shipped_at", stripped=True),
+        "delivered_ts": parse_timestamp("_delivered_at", stripped=True),
         "refund_reason": _optional(first, "refund_reason"),
         "is_valid": is_valid_status(F.col("status")),
     }

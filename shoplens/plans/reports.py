@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, sales
+from ..operators import catalog, cleaning, customers, fulfilment, sales, traffic
 from ..sources import tables
 
 
@@ -84,3 +84,123 @@ def refund_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def refund_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return sales.refund_reasons(detail_orders(spark, folder))
+
+
+def _customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_totals(_valid(spark, folder))
+
+
+def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _customers(spark, folder)
+
+
+def repurchase(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repurchase(_customers(spark, folder))
+
+
+def frequency_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.frequency_buckets(_customers(spark, folder))
+
+
+def acquisition(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.acquisition(_customers(spark, folder))
+
+
+def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_concentration(_valid(spark, folder))
+
+
+def rfm_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_customers(_valid(spark, folder))
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_segments(customers.rfm_customers_exact(_valid(spark, folder)))
+
+
+def rfm_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_profile(customers.rfm_customers_exact(_valid(spark, folder)))
+
+
+def rfm_drilldown(spark: SparkSession, folder: str, segment: str = "all") -> DataFrame:
+    return customers.rfm_drilldown(customers.rfm_customers_exact(_valid(spark, folder)), segment)
+
+
+def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.approx_monthly_customers(_valid(spark, folder))
+
+
+def catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_ingest(tables.read_product_catalog(spark, folder))
+
+
+def brand_top(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.brand_top(_valid(spark, folder), tables.read_product_catalog(spark, folder))
+
+
+def sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sell_through(_valid(spark, folder), tables.read_product_catalog(spark, folder))
+
+
+def sku_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sku_gaps(_valid(spark, folder), tables.read_product_catalog(spark, folder))
+
+
+def _traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.traffic_ingest(tables.read_traffic_daily(spark, folder))
+
+
+def traffic_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _traffic(spark, folder)
+
+
+def traffic_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.traffic_funnel(_traffic(spark, folder))
+
+
+def traffic_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.traffic_rates(_traffic(spark, folder))
+
+
+def traffic_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.traffic_monthly(_traffic(spark, folder))
+
+
+def channel_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.channel_traffic(_traffic(spark, folder), _valid(spark, folder))
+
+
+def daily_channel_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.daily_channel_orders(tables.read_order_rows(spark, folder))
+
+
+def traffic_conservation(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.traffic_conservation(_traffic(spark, folder), detail_orders(spark, folder))
+
+
+def ship_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.ship_lag_stats(detail_orders(spark, folder))
+
+
+def ship_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.ship_lag_histogram(detail_orders(spark, folder))
+
+
+def late_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.late_shipments(detail_orders(spark, folder))
+
+
+def overdue_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.overdue_deliveries(detail_orders(spark, folder))
+
+
+def carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.carrier_performance(detail_orders(spark, folder))
+
+
+def fulfilment_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.fulfilment_monthly(detail_orders(spark, folder))
+
+
+def fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.fulfilment_funnel(detail_orders(spark, folder))
