@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, cleaning, customers, fulfilment, sales, traffic
+from ..operators import catalog, cleaning, customers, exports, fulfilment, lines, sales, traffic
 from ..sources import tables
 
 
@@ -204,3 +204,102 @@ def fulfilment_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.fulfilment_funnel(detail_orders(spark, folder))
+
+
+def export_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned order-level export of ``platform_exports``."""
+    return exports.clean_export_orders(tables.read_platform_exports(spark, folder))
+
+
+def clean_export_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return export_orders(spark, folder)
+
+
+def export_cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
+    raw = tables.read_platform_exports(spark, folder)
+    return exports.export_cleaning_log(raw, exports.clean_export_orders(raw))
+
+
+def export_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_kpi(export_orders(spark, folder))
+
+
+def export_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_daily(export_orders(spark, folder))
+
+
+def export_region(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_region(export_orders(spark, folder))
+
+
+def top_export_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.top_export_regions(export_orders(spark, folder))
+
+
+def payment_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.payment_lag(export_orders(spark, folder))
+
+
+def approx_payment_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.approx_payment_lag(export_orders(spark, folder))
+
+
+def check_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.check_export(export_orders(spark, folder))
+
+
+def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned lines of ``upload_lines`` (money kept as exact decimals)."""
+    return lines.clean_upload_lines_exact(tables.read_upload_lines(spark, folder))
+
+
+def clean_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.clean_upload_lines(tables.read_upload_lines(spark, folder))
+
+
+def profile_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.profile_upload_lines(tables.read_upload_lines(spark, folder))
+
+
+def lines_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_kpi(upload_lines(spark, folder))
+
+
+def lines_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_by_channel(upload_lines(spark, folder))
+
+
+def lines_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_breakdown(upload_lines(spark, folder))
+
+
+def top_with_other(spark: SparkSession, folder: str, dimension: str = "category") -> DataFrame:
+    return lines.top_with_other(upload_lines(spark, folder), dimension)
+
+
+def lines_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_fulfilment(upload_lines(spark, folder))
+
+
+def lines_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_rfm_segments(upload_lines(spark, folder))
+
+
+def lines_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_product_sales(upload_lines(spark, folder))
+
+
+def lines_brand_top(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_brand_top(upload_lines(spark, folder), tables.read_product_catalog(spark, folder))
+
+
+def lines_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_sell_through(upload_lines(spark, folder), tables.read_product_catalog(spark, folder))
+
+
+def lines_refund_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_refund_reasons(upload_lines(spark, folder))
+
+
+def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.clean_upload_lines(tables.read_upload_lines(spark, folder)).transform(lines.latest_orders)
