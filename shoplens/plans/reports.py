@@ -6,9 +6,13 @@ returns a lazy DataFrame. They read only the tables the result needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, cleaning, customers, exports, fulfilment, lines, sales, traffic
+from ..operators import (
+    catalog, checks, cleaning, customers, exports, fulfilment, insights, lines, sales, slicing, traffic,
+)
 from ..sources import tables
 
 
@@ -303,3 +307,119 @@ def lines_refund_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     return lines.clean_upload_lines(tables.read_upload_lines(spark, folder)).transform(lines.latest_orders)
+
+
+def slice_orders(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                 channels: Sequence[str] | None = None) -> DataFrame:
+    return slicing.slice_orders(detail_orders(spark, folder), start, end, channels)
+
+
+def slice_traffic(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                  channels: Sequence[str] | None = None) -> DataFrame:
+    applied = slicing.window_applied(detail_orders(spark, folder), start, end)
+    return slicing.slice_traffic(_traffic(spark, folder), applied, start, end, channels)
+
+
+def slice_export(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                 regions: Sequence[str] | None = None) -> DataFrame:
+    return slicing.slice_export(export_orders(spark, folder), start, end, regions)
+
+
+def slice_lines(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                channels: Sequence[str] | None = None) -> DataFrame:
+    cleaned = lines.clean_upload_lines(tables.read_upload_lines(spark, folder))
+    return slicing.slice_lines(cleaned, start, end, channels).select(
+        "line_no", "order_id", "order_ts", "channel", "amount", "status")
+
+
+def slice_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return slicing.slice_domain(detail_orders(spark, folder), export_orders(spark, folder))
+
+
+def sliced_kpi(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+               channels: Sequence[str] | None = None) -> DataFrame:
+    return sales.kpi(slicing.sliced_valid(detail_orders(spark, folder), start, end, channels))
+
+
+def sliced_rfm_segments(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                        channels: Sequence[str] | None = None) -> DataFrame:
+    valid = slicing.sliced_valid(detail_orders(spark, folder), start, end, channels)
+    return customers.rfm_segments(customers.rfm_customers_exact(valid))
+
+
+def trend_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.trend_insight(monthly_sales(spark, folder))
+
+
+def channel_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.channel_insight(channel_sales(spark, folder))
+
+
+def pareto_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.pareto_insight(product_pareto(spark, folder))
+
+
+def rfm_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.rfm_insight(rfm_profile(spark, folder))
+
+
+def traffic_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.traffic_insight(channel_traffic(spark, folder))
+
+
+def category_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.category_insight(category_sales(spark, folder))
+
+
+def fulfilment_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.fulfilment_insight(fulfilment_monthly(spark, folder))
+
+
+def check_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_rollups(_valid(spark, folder))
+
+
+def check_rows(spark: SparkSession, folder: str) -> DataFrame:
+    raw = tables.read_order_rows(spark, folder)
+    return checks.check_rows(raw, cleaning.clean_detail_orders(raw))
+
+
+def check_funnels(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_funnels(detail_orders(spark, folder), _optional_traffic(spark, folder))
+
+
+def check_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_balances(detail_orders(spark, folder), _optional_catalog(spark, folder))
+
+
+def all_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every validation row of a detail run."""
+    raw = tables.read_order_rows(spark, folder)
+    cleaned = cleaning.clean_detail_orders(raw)
+    return (checks.check_rollups(cleaning.valid_orders(cleaned))
+            .unionByName(checks.check_rows(raw, cleaned))
+            .unionByName(checks.check_funnels(cleaned, _optional_traffic(spark, folder)))
+            .unionByName(checks.check_balances(cleaned, _optional_catalog(spark, folder))))
+
+
+def validation_status(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.validation_status(all_checks(spark, folder))
+
+
+def availability(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.availability(detail_orders(spark, folder), _optional_traffic(spark, folder),
+                               _optional_catalog(spark, folder))
+
+
+def scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.scorecard(detail_orders(spark, folder), _optional_traffic(spark, folder),
+                            _optional_catalog(spark, folder))
+
+
+def _optional_traffic(spark: SparkSession, folder: str) -> DataFrame | None:
+    raw = tables.read_optional(tables.read_traffic_daily, spark, folder)
+    return traffic.traffic_ingest(raw) if raw is not None else None
+
+
+def _optional_catalog(spark: SparkSession, folder: str) -> DataFrame | None:
+    return tables.read_optional(tables.read_product_catalog, spark, folder)
