@@ -94,6 +94,14 @@ def clean_upload_lines(raw: DataFrame) -> DataFrame:
     return exact.select(*[F.col(c).cast("double").alias(c) if c in _NUMBERS else F.col(c) for c in LINE_OUT])
 
 
+def exact_lines(cleaned: DataFrame) -> DataFrame:
+    """The internal form of written cleaned lines: numbers back to exact decimals.
+
+    Every number was parsed as ``decimal(18,4)``, so the double round trip is exact.
+    """
+    return cleaned.select(*[F.col(c).cast(MONEY).alias(c) if c in _NUMBERS else F.col(c) for c in cleaned.columns])
+
+
 def require_amounts(cleaned: DataFrame) -> None:
     """Fail when no line yields an amount (from price and quantity or as supplied)."""
     if cleaned.filter(F.col("amount").isNotNull()).limit(1).count() == 0:

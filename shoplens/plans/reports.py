@@ -385,11 +385,11 @@ def check_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_funnels(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_funnels(detail_orders(spark, folder), _optional_traffic(spark, folder))
+    return checks.check_funnels(detail_orders(spark, folder), optional_traffic(spark, folder))
 
 
 def check_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_balances(detail_orders(spark, folder), _optional_catalog(spark, folder))
+    return checks.check_balances(detail_orders(spark, folder), optional_catalog(spark, folder))
 
 
 def all_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,8 +398,8 @@ def all_checks(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaning.clean_detail_orders(raw)
     return (checks.check_rollups(cleaning.valid_orders(cleaned))
             .unionByName(checks.check_rows(raw, cleaned))
-            .unionByName(checks.check_funnels(cleaned, _optional_traffic(spark, folder)))
-            .unionByName(checks.check_balances(cleaned, _optional_catalog(spark, folder))))
+            .unionByName(checks.check_funnels(cleaned, optional_traffic(spark, folder)))
+            .unionByName(checks.check_balances(cleaned, optional_catalog(spark, folder))))
 
 
 def validation_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,19 +407,19 @@ def validation_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def availability(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.availability(detail_orders(spark, folder), _optional_traffic(spark, folder),
-                               _optional_catalog(spark, folder))
+    return checks.availability(detail_orders(spark, folder), optional_traffic(spark, folder),
+                               optional_catalog(spark, folder))
 
 
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.scorecard(detail_orders(spark, folder), _optional_traffic(spark, folder),
-                            _optional_catalog(spark, folder))
+    return checks.scorecard(detail_orders(spark, folder), optional_traffic(spark, folder),
+                            optional_catalog(spark, folder))
 
 
-def _optional_traffic(spark: SparkSession, folder: str) -> DataFrame | None:
+def optional_traffic(spark: SparkSession, folder: str) -> DataFrame | None:
     raw = tables.read_optional(tables.read_traffic_daily, spark, folder)
     return traffic.traffic_ingest(raw) if raw is not None else None
 
 
-def _optional_catalog(spark: SparkSession, folder: str) -> DataFrame | None:
+def optional_catalog(spark: SparkSession, folder: str) -> DataFrame | None:
     return tables.read_optional(tables.read_product_catalog, spark, folder)
