@@ -33,18 +33,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     placed = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id()
-                    - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS))
+        .withColumn("__rank_pid", F.spark_partition_id())
+        .withColumn("__rank_pos", F.monotonically_increasing_id()
+                    - F.shiftleft(F.col("__rank_pid").cast("long"), _POSITION_BITS))
         .checkpoint(eager=True)
     )
-    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = placed.groupBy("__rank_pid").agg(F.count(F.lit(1)).alias("__rank_n"))
+    before = Window.orderBy("__rank_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__rank_pid", F.coalesce(F.sum("__rank_n").over(before), F.lit(0)).alias("__rank_offset"))
     return (
-        placed.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
-        .drop("_pid", "_pos", "_offset")
+        placed.join(F.broadcast(offsets), "__rank_pid")
+        .withColumn(name, (F.col("__rank_offset") + F.col("__rank_pos") + 1).cast("long"))
+        .drop("__rank_pid", "__rank_pos", "__rank_offset")
     )
 
 
