@@ -22,6 +22,9 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 _OUTER_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for trimming without a regular expression.
+WHITESPACE_CHARS = ("\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # A signed decimal number without exponent: 12, -3.5, 0.25, .5, 7.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -48,7 +51,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_outer(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_c(col), _OUTER_WS, "")
+    return F.btrim(_c(col), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(col: Column | str) -> Column:
@@ -132,7 +135,7 @@ def _re(pattern: str) -> str:
 
 
 def strip_outer_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '{_re(_OUTER_WS)}', '', 'g')"
+    return f"trim({expr}, '{WHITESPACE_CHARS}')"
 
 
 def blank_to_null_sql(expr: str) -> str:

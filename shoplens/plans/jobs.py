@@ -278,7 +278,7 @@ def summary_document(spark: SparkSession, folder: str, start: str | None = None,
     The check and availability lists have a fixed, small number of rows (one
     per check, one per analysis), so collecting them into the record is bounded.
     """
-    cleaned = reports.detail_orders(spark, folder)
+    cleaned = reports.detail_orders_saved(spark, folder)
     valid = slicing.sliced_valid(cleaned, start, end, channels)
     traffic_rows = reports.optional_traffic(spark, folder)
     catalog_raw = reports.optional_catalog(spark, folder)

@@ -21,6 +21,11 @@ def detail_orders(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_detail_orders(tables.read_order_rows(spark, folder))
 
 
+def detail_orders_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned detail orders, checkpointed once for results that read them many times."""
+    return detail_orders(spark, folder).checkpoint(eager=True)
+
+
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.valid_orders(detail_orders(spark, folder))
 
@@ -376,7 +381,7 @@ def fulfilment_insight(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_rollups(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_rollups(_valid(spark, folder))
+    return checks.check_rollups(cleaning.valid_orders(detail_orders_saved(spark, folder)))
 
 
 def check_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,17 +390,17 @@ def check_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_funnels(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_funnels(detail_orders(spark, folder), optional_traffic(spark, folder))
+    return checks.check_funnels(detail_orders_saved(spark, folder), optional_traffic(spark, folder))
 
 
 def check_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_balances(detail_orders(spark, folder), optional_catalog(spark, folder))
+    return checks.check_balances(detail_orders_saved(spark, folder), optional_catalog(spark, folder))
 
 
 def all_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every validation row of a detail run."""
     raw = tables.read_order_rows(spark, folder)
-    cleaned = cleaning.clean_detail_orders(raw)
+    cleaned = cleaning.clean_detail_orders(raw).checkpoint(eager=True)
     return (checks.check_rollups(cleaning.valid_orders(cleaned))
             .unionByName(checks.check_rows(raw, cleaned))
             .unionByName(checks.check_funnels(cleaned, optional_traffic(spark, folder)))
@@ -407,12 +412,12 @@ def validation_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def availability(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.availability(detail_orders(spark, folder), optional_traffic(spark, folder),
+    return checks.availability(detail_orders_saved(spark, folder), optional_traffic(spark, folder),
                                optional_catalog(spark, folder))
 
 
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.scorecard(detail_orders(spark, folder), optional_traffic(spark, folder),
+    return checks.scorecard(detail_orders_saved(spark, folder), optional_traffic(spark, folder),
                             optional_catalog(spark, folder))
 
 

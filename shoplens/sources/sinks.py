@@ -8,6 +8,7 @@ dates as days, export times to the second.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
-def write_results(results: Mapping[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write every result under ``folder/<name>``; returns the paths."""
-    return {name: write_table(df, f"{folder.rstrip('/')}/{name}", fmt) for name, df in results.items()}
+def write_results(results: Mapping[str, DataFrame], folder: str, fmt: str = "parquet",
+                  concurrent: int = 4) -> dict[str, str]:
+    """Write every result under ``folder/<name>``; returns the paths.
+
+    The results are independent, so up to ``concurrent`` writes are submitted
+    at once; Spark schedules their tasks side by side instead of leaving the
+    cluster idle between many small jobs.
+    """
+    base = folder.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        futures = {name: pool.submit(write_table, df, f"{base}/{name}", fmt) for name, df in results.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def for_csv(df: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss", date_only: tuple[str, ...] = ()) -> DataFrame:
