@@ -145,6 +145,7 @@ def exact_quantiles(values: DataFrame, value: str, tie: str, qs: dict[str, float
     order statistics around each position are kept, so no task holds more
     than its own partition.
     """
+    values = values.checkpoint(eager=True)
     ranked = global_rank(values, [F.col(value).asc(), F.col(tie).asc()], "_rank")
     n = values.agg(F.count(F.lit(1)).alias("_n"))
     cols = []
