@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -290,3 +290,33 @@ RFM_PROFILE_SQL = f"{_W},{rfm_cte_sql()}{rfm_segments_select_sql(True)}"
 RFM_DRILLDOWN_SQL = f"""{_W},{rfm_cte_sql()}
 SELECT user_id, CAST(last_order AS DATE) AS last_order_day, recency_days, frequency,
   {money_out_sql('monetary_dec')} AS spend, segment FROM rfm"""
+
+
+def cohort_retention(valid: DataFrame) -> DataFrame:
+    """Known customers of each first-order month who order again N months later, with their share.
+
+    One aggregation per customer collects the set of months with a valid dated
+    order (at most one entry per calendar month, however many orders a shared
+    account has); the smallest month is the cohort. The result has one row per
+    cohort and month offset, so the cohort sizes come from a window over it.
+    """
+    dated = _known(valid).filter(F.col("order_ts").isNotNull())
+    months = dated.groupBy("user_id").agg(F.collect_set(F.trunc(F.to_date("order_ts"), "month")).alias("_ms"))
+    spread_out = months.select(F.array_min("_ms").alias("_cohort"), F.explode("_ms").alias("_m"))
+    g = spread_out.groupBy("_cohort", F.months_between("_m", "_cohort").cast("int").alias("months_after")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("_cohort"))
+    return g.select(
+        F.date_format("_cohort", "yyyy-MM").alias("cohort"), "months_after",
+        F.col("customers").cast("long"), ratio(F.col("customers"), size).alias("share"))
+
+
+COHORT_RETENTION_SQL = f"""{_W},
+active AS (SELECT DISTINCT user_id, date_trunc('month', order_ts)::DATE AS m FROM valid
+           WHERE user_id <> '{config.UNKNOWN}' AND order_ts IS NOT NULL),
+first AS (SELECT user_id, min(m) AS cohort FROM active GROUP BY user_id),
+g AS (SELECT f.cohort, CAST(date_diff('month', f.cohort, a.m) AS INTEGER) AS months_after, count(*) AS customers
+      FROM active a JOIN first f USING (user_id) GROUP BY 1, 2)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort, g.months_after, g.customers,
+  {ratio_sql('g.customers', 's.customers')} AS share
+FROM g JOIN g s ON s.cohort = g.cohort AND s.months_after = 0"""

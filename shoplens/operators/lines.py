@@ -482,3 +482,24 @@ LATEST_ORDERS_SQL = f"""{_LW}
 SELECT line_no, order_id, order_ts, channel, product_name, category, CAST(quantity AS DOUBLE) AS quantity,
   CAST(amount AS DOUBLE) AS amount, user_id, status
 FROM lines ORDER BY order_ts DESC NULLS LAST, line_no LIMIT 500"""
+
+
+def basket_size(cleaned: DataFrame) -> DataFrame:
+    """Orders of an upload by how many lines and distinct SKUs they hold.
+
+    One row per order first (a two-level aggregation), then one row per
+    (lines, skus) pair with its count and share of all orders.
+    """
+    per_order = cleaned.groupBy("order_id", "sku").agg(F.count(F.lit(1)).alias("_n")).groupBy("order_id").agg(
+        F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("skus"))
+    g = per_order.groupBy("lines", "skus").agg(F.count(F.lit(1)).alias("orders"))
+    total = g.agg(F.sum("orders").alias("_all"))
+    return g.crossJoin(F.broadcast(total)).select(
+        F.col("lines").cast("long"), F.col("skus").cast("long"), F.col("orders").cast("long"),
+        ratio("orders", "_all").alias("share"))
+
+
+BASKET_SIZE_SQL = f"""{_LW},
+o AS (SELECT order_id, count(*) AS lines, count(DISTINCT sku) AS skus FROM lines GROUP BY order_id),
+g AS (SELECT lines, skus, count(*) AS orders FROM o GROUP BY 1, 2)
+SELECT lines, skus, orders, {ratio_sql('orders', '(SELECT sum(orders) FROM g)')} AS share FROM g"""

@@ -428,3 +428,11 @@ def optional_traffic(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def optional_catalog(spark: SparkSession, folder: str) -> DataFrame | None:
     return tables.read_optional(tables.read_product_catalog, spark, folder)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(_valid(spark, folder))
+
+
+def basket_size(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.basket_size(upload_lines(spark, folder))

@@ -95,11 +95,11 @@ def pick_delimiter(header_line: str) -> str:
     return max(counts)[2]
 
 
-def _strip_header(name: str) -> str:
+def strip_header(name: str) -> str:
     return name.replace("\ufeff", "").strip()
 
 
-def map_headers(columns: Iterable[str], aliases: Mapping[str, tuple[str, ...]], key=_strip_header) -> dict[str, str]:
+def map_headers(columns: Iterable[str], aliases: Mapping[str, tuple[str, ...]], key=strip_header) -> dict[str, str]:
     """Input header -> field; raises HeaderCollisionError when two headers name one field."""
     lookup = {}
     for field, names in aliases.items():
@@ -139,6 +139,14 @@ def _read_csv(spark: SparkSession, files: list[str], encoding: str, sep: str = "
                     F.monotonically_increasing_id().alias("_row")))
 
 
+def with_position(df: DataFrame) -> DataFrame:
+    """Add ``line_no`` (file position) to a frame read straight from delimited files."""
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_row"))
+    return _with_line_no(placed)
+
+
 def _with_line_no(df: DataFrame) -> DataFrame:
     if "line_no" in df.columns:
         return df.drop("_file", "_block", "_row").withColumn("line_no", F.col("line_no").cast("long"))
@@ -179,7 +187,7 @@ def read_orders_file(spark: SparkSession, path: str) -> DataFrame:
         df = _read_csv(spark, [path], "UTF-8")
     else:
         raise ValueError(f"unsupported input type: {path} (expected .csv or .parquet)")
-    renamed = df.select(*[F.col(f"`{c}`").alias(DETAIL_HEADERS.get(_strip_header(c), _strip_header(c)))
+    renamed = df.select(*[F.col(f"`{c}`").alias(DETAIL_HEADERS.get(strip_header(c), strip_header(c)))
                           for c in df.columns])
     require_columns(renamed, config.DETAIL_REQUIRED, path)
     return _with_line_no(renamed)

@@ -87,3 +87,19 @@ def test_router_profiles():
     profile, missing = route_columns(["order_no", "order_amount", "paid_amount", "created_at"])
     assert profile == "export" and missing == sorted(missing)
     assert route_columns(["x"])[0] == "error"
+
+
+def test_command_line_routes_and_reports_failures(spark, scratch):
+    from shoplens.plans import cli
+
+    good = "﻿" + DETAIL_HEADER + "\nO1,2024-01-01,天猫,P1,甲,10,1,10,U1,浙江,已完成\n"
+    path = _write(os.path.join(scratch, "run.csv"), good)
+    assert cli.route(spark, path) == "detail"
+    assert cli.main(["run", path, "--output", os.path.join(scratch, "out")]) == 0
+    # A made-up row without an order id makes the deduplication check false.
+    bad = _write(os.path.join(scratch, "bad.csv"), good + ",2024-01-02,天猫,P1,甲,10,1,10,U1,浙江,已完成\n")
+    assert cli.main(["run", bad, "--output", os.path.join(scratch, "out2")]) == 1
+    export = _write(os.path.join(scratch, "exp.csv"), "订单号,订单金额,实付金额,下单时间\nA1,10,10,2024-01-01\n")
+    assert cli.route(spark, export) == "export"
+    junk = _write(os.path.join(scratch, "junk.csv"), "a,b\n1,2\n")
+    assert cli.main(["run", junk, "--output", os.path.join(scratch, "out3")]) == 2
