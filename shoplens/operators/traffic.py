@@ -85,17 +85,18 @@ def daily_channel_orders(raw_orders: DataFrame) -> DataFrame:
     """Deduplicated orders of any status per day and channel on a zero-filled calendar.
 
     The calendar spans the earliest to the latest order day (a few hundred
-    days per year of data) crossed with the distinct channels; orders are
-    counted per day and channel before they are joined to it.
+    days per year of data) for every distinct channel; orders are counted per
+    day and channel before they are joined to it.
     """
     first = keep_first(raw_orders.select("order_id", "line_no", "order_date", "channel"), "order_id")
     dated = first.select(F.to_date(parse_timestamp("order_date")).alias("day"), "channel").filter(
         F.col("day").isNotNull() & F.col("channel").isNotNull())
     counts = dated.groupBy("day", "channel").agg(F.count(F.lit(1)).alias("orders"))
-    bounds = counts.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    days = bounds.filter(F.col("_lo").isNotNull()).select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    bounds = counts.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi")).filter(F.col("_lo").isNotNull())
     channels = counts.select("channel").distinct()
-    grid = days.crossJoin(channels)
+    # Each channel meets the one-row date bounds and expands into its own calendar.
+    grid = channels.join(F.broadcast(bounds), how="inner", on=F.lit(True)).select(
+        F.explode(F.sequence("_lo", "_hi")).alias("day"), "channel")
     return grid.join(counts, ["day", "channel"], "left").select(
         "day", "channel", F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"))
 
