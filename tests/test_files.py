@@ -1,4 +1,4 @@
-"""Readers of delimited files and the result writers: round trips and contracts."""
+"""Readers of delimited files and the command line: round trips and their rules."""
 
 from __future__ import annotations
 
