@@ -9,9 +9,11 @@ of coordinates put similar sets into common buckets with a probability of over
 
 A bucket may hold a large part of a corpus, so its members are not compared in
 all pairs. Each round compares the members with one hub, the member with most
-confirmed links, and skips those that already share its component. Buckets that
-still hold several components at the end have the members of different
-components compared, within the lengths that the threshold allows. Each link is
+confirmed links, and skips those that already share its component. The members
+of buckets that still hold several components then meet in a prefix-filtered
+join: with shingles ordered by rarity, two similar sets must share one of their
+rarest, early enough for the rest to reach the threshold. It finds every link
+that is left, and a copy with many words of its own meets nobody. Each link is
 confirmed on the full sets.
 
 Texts that are null or without words have an empty set and are linked with
@@ -111,6 +113,24 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _across_components(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of members in different components that can reach ``percent``."""
+    tokens = members.select("id", "n_shingles", "component", F.explode("shingles").alias("shingle")).checkpoint()
+    known = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    ordered = tokens.join(known, "shingle").groupBy("id").agg(
+        F.first("n_shingles").alias("size"), F.first("component").alias("component"),
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    prefix = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    early = ordered.select("id", "size", "component", F.posexplode(F.slice("ordered", F.lit(1), prefix))).filter(
+        "col.n > 1").select(F.col("col.shingle").alias("shingle"), "id", "size", "component",
+                            (F.col("size") - F.col("pos")).alias("rest")).checkpoint()
+    other = early.toDF("shingle", "id_b", "size_b", "component_b", "rest_b")
+    return early.join(other, "shingle").filter(
+        (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
+        & (F.least("rest", "rest_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent)).select(
+        F.col("id").alias("a"), F.col("id_b").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` (smallest key of the group) and ``kept`` for every row.
@@ -152,12 +172,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             F.max(F.struct("links", F.xxhash64("id", "band"), "id", "n_shingles", "component")).alias("hub"),
             F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         if last:
-            open_buckets = placed.join(hubs.select("band"), "band", "left_semi").select(
-                "band", "id", "n_shingles", "component")
-            other = open_buckets.toDF("band", "id_b", "n_b", "component_b")
-            pairs = open_buckets.join(other, "band").filter(
-                (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
-                & within_length("n_shingles", "n_b")).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+            left = placed.join(hubs.select("band"), "band", "left_semi").select(
+                "id", "n_shingles", "component").distinct()
+            pairs = _across_components(left.join(sets, "id"), percent)
         else:
             pairs = placed.join(hubs.select("band", "hub"), "band").filter(
                 (F.col("component") != F.col("hub.component")) & within_length("n_shingles", "hub.n_shingles")).select(
