@@ -191,9 +191,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     exact = F.filter("spans", lambda s: s.exact)
 
+    def count(kind: str):
+        return F.size(F.filter(exact, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return find_personal_data(documents, train(documents)).select(
-        "doc_id", *(F.size(F.filter(exact, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        "doc_id", *map(count, KINDS),
         F.sha2(written(exact), 256).alias("base_sha256"), written("spans").alias("spans"))

@@ -72,3 +72,12 @@ def test_tagger_finds_what_patterns_miss(spark):
         spark.createDataFrame(new, "doc_id long, text string, spans string"), tagger).collect()}
     found = sum(any(s.kind == "phone" and "555-" in t[s.start:s.end] for s in out[i]) for i, t, _ in new[:100])
     assert found >= 85 and out[900] == out[901] == out[902] == []
+
+
+def test_document_counts(spark, small):
+    rows = {r.doc_id: r for r in pd_.document_personal_data(spark, small).collect()}
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    for i, text in texts.items():
+        spans = plain(text)
+        assert [rows[i][f"n_{k}"] for k in pd_.KINDS] == [sum(s[1] == k for s in spans) for k in range(4)]
+        assert {f"{pd_.KINDS[k]}:{a}:{b}" for a, k, b in spans} <= set(rows[i].spans.split(","))
