@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.metrics import money_out, money_out_sql, ratio, ratio_sql
 from ..functions.parsing import plain_decimal, plain_decimal_sql
+from ..session import checkpoint
 from .cleaning import cleaned_detail_cte
-from .sales import dsum, total_gmv, with_total
+from .sales import dsum, with_total
 
 CATALOG_OUT = ("product_id", "line_no", "product_name", "category", "brand", "list_price",
                "sale_status", "on_sale")
@@ -53,10 +54,11 @@ def _sku_sales(valid: DataFrame) -> DataFrame:
 def brand_top(valid: DataFrame, catalog_raw: DataFrame, top_n: int = 10) -> DataFrame:
     """Top brands by valid GMV; the brand of a SKU comes from its last catalog row."""
     brands = catalog_ingest(catalog_raw).filter(F.col("brand").isNotNull()).select("product_id", "brand")
-    joined = _sku_sales(valid).join(brands, "product_id")
+    skus = checkpoint(_sku_sales(valid))
+    joined = skus.join(brands, "product_id")
     g = joined.groupBy("brand").agg(dsum("_gmv").alias("_gmv"), F.sum("_orders").alias("orders"))
     top = g.orderBy(F.col("_gmv").desc(), F.col("brand").asc()).limit(top_n)
-    return with_total(top, total_gmv(valid)).select(
+    return with_total(top, skus.agg(dsum("_gmv").alias("_total"))).select(
         "brand", money_out("_gmv").alias("gmv"), F.col("orders").cast("long"),
         ratio("_gmv", "_total").alias("gmv_share"),
     )

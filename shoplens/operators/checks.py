@@ -123,7 +123,10 @@ def check_balances(cleaned: DataFrame, catalog_raw: DataFrame | None) -> DataFra
         sales.refund_totals(cleaned).select(F.col("refund_amount").cast("decimal(28,4)").alias("refund")))
     rhs = F.col("gmv") + F.col("refund") + F.col("cancelled")
     if catalog_raw is not None:
-        st = catalog.sell_through(valid, catalog_raw).select("sold_skus", "on_sale_skus")
+        # An empty catalog counts as none.
+        listed_any = F.broadcast(catalog_raw.agg((F.count(F.lit(1)) > 0).alias("any")))
+        st = catalog.sell_through(valid, catalog_raw).crossJoin(listed_any).select(
+            *(F.when(F.col("any"), F.col(c)).alias(c) for c in ("sold_skus", "on_sale_skus")))
     else:
         st = cleaned.sparkSession.createDataFrame([(None, None)], "sold_skus long, on_sale_skus long")
     row = split.crossJoin(st)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.metrics import floor_days, floor_days_sql, money_out, money_out_sql, ratio, ratio_sql
+from ..session import checkpoint
 from .cleaning import cleaned_detail_cte
 from .ranking import global_rank, tercile, tercile_sql
 from .sales import dsum, total_gmv, with_total, zero
@@ -79,7 +80,7 @@ def acquisition(customers: DataFrame) -> DataFrame:
 
 def customer_concentration(valid: DataFrame, fraction: float = config.TOP_CUSTOMER_FRACTION) -> DataFrame:
     """GMV of the top tenth of customers by spend and its share of all valid GMV."""
-    customers = customer_totals_exact(valid).checkpoint(eager=True)
+    customers = checkpoint(customer_totals_exact(valid))
     n = customers.agg(F.count(F.lit(1)).alias("customer_count"))
     k = F.greatest(F.lit(1), F.bround(F.col("customer_count").cast("decimal(20,0)") * F.lit(fraction).cast("decimal(4,3)"), 0))
     sizes = n.filter(F.col("customer_count") > 0).select("customer_count", k.cast("long").alias("top_customers"))
@@ -114,7 +115,7 @@ def rfm_score(base: DataFrame,
     three tier ranks are exact global ranks with ties broken by user id.
     """
     # One row per customer, written once: the count, the cutoff and all three ranks read it.
-    base = base.checkpoint(eager=True)
+    base = checkpoint(base)
     stats = base.agg(F.max("last_order").alias("_cutoff"), F.count(F.lit(1)).alias("_n"))
     scored = base.crossJoin(F.broadcast(stats)).withColumn(
         "recency_days", recency(F.col("last_order"), F.col("_cutoff")))

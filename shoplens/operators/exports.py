@@ -15,6 +15,7 @@ from ..functions.metrics import hours_between, hours_between_sql, money_out, mon
 from ..functions.parsing import (
     blank_to_null, blank_to_null_sql, money, money_sql, parse_timestamp, parse_timestamp_sql,
 )
+from ..session import checkpoint
 from .cleaning import keep_first
 from .ranking import global_rank
 from .sales import dsum
@@ -145,7 +146,7 @@ def exact_quantiles(values: DataFrame, value: str, tie: str, qs: dict[str, float
     order statistics around each position are kept, so no task holds more
     than its own partition.
     """
-    values = values.checkpoint(eager=True)
+    values = checkpoint(values)
     ranked = global_rank(values, [F.col(value).asc(), F.col(tie).asc()], "_rank")
     n = values.agg(F.count(F.lit(1)).alias("_n"))
     cols = []

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.metrics import floor_days, floor_days_sql, ratio, ratio_sql
+from ..session import checkpoint
 from .cleaning import cleaned_detail_cte
 
 
@@ -33,10 +34,9 @@ def with_lags(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _gate(result: DataFrame, lags: DataFrame) -> DataFrame:
-    """Drop every row when no cleaned row has a ship time."""
-    flag = lags.agg(F.bool_or("_has_ship_time").alias("_available"))
-    return result.crossJoin(F.broadcast(flag)).filter(F.coalesce(F.col("_available"), F.lit(False))).drop("_available")
+def _available() -> Column:
+    """Whether any row has a ship time; without one there are no results."""
+    return F.coalesce(F.bool_or("_has_ship_time"), F.lit(False)).alias("_available")
 
 
 def _fulfilment_aggs() -> list[Column]:
@@ -57,53 +57,49 @@ def ship_lag_stats(cleaned: DataFrame) -> DataFrame:
         F.sum("ship_lag").alias("_sum"),
         F.percentile("ship_lag", F.lit(0.5)).alias("_median"),
         F.percentile("ship_lag", F.lit(0.9)).alias("_p90"),
-        F.max("ship_lag").alias("max"),
+        F.max("ship_lag").alias("max"), _available(),
     )
-    out = row.select(
+    return row.filter("_available").select(
         F.col("count").cast("long"),
         ratio("_sum", "count", 2).alias("mean"),
         F.bround("_median", 2).alias("median"),
         F.bround("_p90", 2).alias("p90"),
         F.col("max").cast("long"),
     )
-    return _gate(out, lags)
 
 
 def ship_lag_histogram(cleaned: DataFrame) -> DataFrame:
     lags = with_lags(cleaned)
     shipped = lags.filter("_shipped")
-    g = shipped.groupBy(F.col("ship_lag").alias("days")).agg(F.count(F.lit(1)).alias("orders"))
+    g = checkpoint(shipped.groupBy(F.col("ship_lag").alias("days")).agg(F.count(F.lit(1)).alias("orders")))
     t = g.agg(F.sum("orders").alias("_all"))
-    out = g.crossJoin(F.broadcast(t)).select(
+    return g.crossJoin(F.broadcast(t)).select(
         F.col("days").cast("long"), F.col("orders").cast("long"), ratio("orders", "_all").alias("share"))
-    return _gate(out, lags)
 
 
 def late_shipments(cleaned: DataFrame, line: float = config.LATE_RATE_LINE) -> DataFrame:
     lags = with_lags(cleaned)
     rate = ratio("late_orders", "shipped_orders")
-    out = lags.agg(*_fulfilment_aggs()).select(
+    return lags.agg(*_fulfilment_aggs(), _available()).filter("_available").select(
         F.col("shipped_orders").cast("long"), F.col("late_orders").cast("long"),
         rate.alias("late_rate"), F.coalesce(rate > line, F.lit(False)).alias("above_threshold"),
     )
-    return _gate(out, lags)
 
 
 def overdue_deliveries(cleaned: DataFrame) -> DataFrame:
     lags = with_lags(cleaned)
-    out = lags.agg(*_fulfilment_aggs()).select(
+    return lags.agg(*_fulfilment_aggs(), _available()).filter("_available").select(
         F.col("delivered_orders").cast("long"),
         ratio("_delivery_lag_sum", "delivered_orders", 2).alias("mean_lag"),
         F.col("overdue_orders").cast("long"),
         ratio("overdue_orders", "delivered_orders").alias("overdue_rate"),
     )
-    return _gate(out, lags)
 
 
 def carrier_performance(cleaned: DataFrame) -> DataFrame:
     lags = with_lags(cleaned).filter(F.col("carrier") != config.UNKNOWN)
     g = lags.groupBy("carrier").agg(*_fulfilment_aggs()).filter(F.col("shipped_orders") > 0)
-    out = g.select(
+    return g.select(
         "carrier", F.col("shipped_orders").cast("long").alias("orders"),
         ratio("_ship_lag_sum", "shipped_orders", 2).alias("mean_ship_lag"),
         F.col("late_orders").cast("long"),
@@ -112,21 +108,19 @@ def carrier_performance(cleaned: DataFrame) -> DataFrame:
         ratio("_delivery_lag_sum", "delivered_orders", 2).alias("mean_delivery_lag"),
         ratio("overdue_orders", "delivered_orders").alias("overdue_rate"),
     )
-    return _gate(out, with_lags(cleaned))
 
 
 def fulfilment_monthly(cleaned: DataFrame) -> DataFrame:
     lags = with_lags(cleaned)
     dated = lags.filter(F.col("order_ts").isNotNull() & (F.col("_shipped") | F.col("_delivered")))
     g = dated.groupBy(F.date_format("order_ts", "yyyy-MM").alias("month")).agg(*_fulfilment_aggs())
-    out = g.select(
+    return g.select(
         "month", F.col("shipped_orders").cast("long"),
         ratio("late_orders", "shipped_orders").alias("late_rate"),
         F.col("delivered_orders").cast("long"),
         ratio("overdue_orders", "delivered_orders").alias("overdue_rate"),
         (F.col("shipped_orders") < config.SMALL_SAMPLE_SHIPPED).alias("small_sample"),
     )
-    return _gate(out, lags)
 
 
 def fulfilment_funnel(cleaned: DataFrame) -> DataFrame:
@@ -134,14 +128,13 @@ def fulfilment_funnel(cleaned: DataFrame) -> DataFrame:
     row = lags.agg(
         F.count("order_id").alias("p"),
         F.count(F.when(F.col("_shipped"), F.col("order_id"))).alias("s"),
-        F.count(F.when(F.col("_delivered"), F.col("order_id"))).alias("d"),
-    )
+        F.count(F.when(F.col("_delivered"), F.col("order_id"))).alias("d"), _available(),
+    ).filter("_available")
     (s1, l1), (s2, l2), (s3, l3) = config.FULFILMENT_STAGES
     long = row.selectExpr(
         "p >= s AND s >= d AS monotonic",
         f"stack(3, {s1}, '{l1}', p, {s2}, '{l2}', s, {s3}, '{l3}', d) AS (step, stage, orders)")
-    out = long.select(F.col("step").cast("int"), "stage", F.col("orders").cast("long"), "monotonic")
-    return _gate(out, lags)
+    return long.select(F.col("step").cast("int"), "stage", F.col("orders").cast("long"), "monotonic")
 
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------------

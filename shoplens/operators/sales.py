@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.metrics import money_out, money_out_sql, ratio, ratio_sql
 from ..functions.parsing import product_key, product_key_sql
+from ..session import checkpoint
 from .cleaning import cleaned_detail_cte
 
 
@@ -40,6 +41,12 @@ def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(total))
 
 
+def with_own_total(groups: DataFrame) -> DataFrame:
+    """Attach the sum of the groups' ``_gmv``; the groups are kept, so their rows are read and cleaned once."""
+    groups = checkpoint(groups)
+    return with_total(groups, groups.agg(dsum("_gmv").alias("_total")))
+
+
 def kpi(valid: DataFrame) -> DataFrame:
     """Headline KPIs of the valid rows."""
     row = valid.agg(
@@ -109,8 +116,7 @@ def product_totals(valid: DataFrame) -> DataFrame:
 
 
 def product_sales(valid: DataFrame) -> DataFrame:
-    g = with_total(product_totals(valid), total_gmv(valid))
-    return g.select(
+    return with_own_total(product_totals(valid)).select(
         "product_key", "product_name",
         money_out("_gmv", None).alias("gmv"),
         F.col("orders").cast("long"),
@@ -125,9 +131,10 @@ def product_pareto(valid: DataFrame, top_n: int = config.PARETO_TOP_N) -> DataFr
     The top-N is a bounded ``TakeOrderedAndProject``; the running sum then
     runs over at most ``top_n`` rows.
     """
-    top = product_totals(valid).orderBy(F.col("_gmv").desc(), F.col("product_key").asc()).limit(top_n)
+    products = with_own_total(product_totals(valid))
+    top = products.orderBy(F.col("_gmv").desc(), F.col("product_key").asc()).limit(top_n)
     w = Window.orderBy(F.col("_gmv").desc(), F.col("product_key").asc())
-    ranked = with_total(top, total_gmv(valid)).select(
+    ranked = top.select(
         F.row_number().over(w).alias("rank"),
         "product_key", "product_name", "_gmv", "_total",
         F.sum("_gmv").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
@@ -147,8 +154,8 @@ def _known_flag(g: DataFrame, key: str) -> DataFrame:
 
 
 def category_sales(valid: DataFrame) -> DataFrame:
-    g = _known_flag(_group_sales(valid, "category", "category"), "category")
-    return with_total(g, total_gmv(valid)).select(
+    g = _known_flag(with_own_total(_group_sales(valid, "category", "category")), "category")
+    return g.select(
         "category",
         money_out("_gmv").alias("gmv"),
         F.col("orders").cast("long"),
@@ -164,8 +171,7 @@ def region_sales(valid: DataFrame) -> DataFrame:
         F.count("order_id").alias("orders"),
         F.count_distinct("user_id").alias("customers"),
     )
-    g = _known_flag(g, "province")
-    return with_total(g, total_gmv(valid)).select(
+    return _known_flag(with_own_total(g), "province").select(
         "province",
         money_out("_gmv").alias("gmv"),
         F.col("orders").cast("long"),

@@ -6,6 +6,7 @@ returns a lazy DataFrame. They read only the tables the result needs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import (
     catalog, checks, cleaning, customers, exports, fulfilment, insights, lines, sales, slicing, traffic,
 )
+from ..session import checkpoint, checkpoint_dir
 from ..sources import tables
+from ..sources.sinks import write_table
 
 
 def detail_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,15 +26,23 @@ def detail_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def detail_orders_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned detail orders, checkpointed once for results that read them many times."""
-    return detail_orders(spark, folder).checkpoint(eager=True)
+    return checkpoint(detail_orders(spark, folder))
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.valid_orders(detail_orders(spark, folder))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a cleaned table to a folder of its own under the checkpoint folder and read it back."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def clean_detail_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return detail_orders(spark, folder)
+    """The cleaned detail orders, written as a table."""
+    return _written(detail_orders(spark, folder), "cleaned-orders")
 
 
 def valid_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +232,8 @@ def export_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_export_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return export_orders(spark, folder)
+    """The cleaned export orders, written as a table."""
+    return _written(export_orders(spark, folder), "cleaned-export")
 
 
 def export_cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +275,10 @@ def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return lines.clean_upload_lines(tables.read_upload_lines(spark, folder))
+    """The cleaned lines; fails when none of them has an amount."""
+    cleaned = _written(lines.clean_upload_lines(tables.read_upload_lines(spark, folder)), "cleaned-lines")
+    lines.require_amounts(cleaned)
+    return cleaned
 
 
 def profile_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,7 +415,7 @@ def check_balances(spark: SparkSession, folder: str) -> DataFrame:
 def all_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every validation row of a detail run."""
     raw = tables.read_order_rows(spark, folder)
-    cleaned = cleaning.clean_detail_orders(raw).checkpoint(eager=True)
+    cleaned = checkpoint(cleaning.clean_detail_orders(raw))
     return (checks.check_rollups(cleaning.valid_orders(cleaned))
             .unionByName(checks.check_rows(raw, cleaned))
             .unionByName(checks.check_funnels(cleaned, optional_traffic(spark, folder)))

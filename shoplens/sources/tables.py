@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config
@@ -31,20 +32,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A small or unsplittable file (one Parquet row group) is read by a single
-    task, which would then parse every row alone. Such a scan is redistributed
-    round-robin; a large input, which already has at least one split per
-    core, is returned unchanged and pays no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def require_columns(df: DataFrame, required: Iterable[str], table: str) -> DataFrame:
     present = set(df.columns)
     missing = [c for c in required if c not in present]
@@ -55,16 +42,16 @@ def require_columns(df: DataFrame, required: Iterable[str], table: str) -> DataF
 
 def read_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, "order_rows")
-    return spread(require_columns(df, ("line_no",) + config.DETAIL_REQUIRED, "order_rows"))
+    return require_columns(df, ("line_no",) + config.DETAIL_REQUIRED, "order_rows")
 
 
 def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "upload_lines"))
+    return read_table(spark, folder, "upload_lines")
 
 
 def read_platform_exports(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, "platform_exports")
-    return spread(require_columns(df, ("line_no",) + config.EXPORT_REQUIRED, "platform_exports"))
+    return require_columns(df, ("line_no",) + config.EXPORT_REQUIRED, "platform_exports")
 
 
 def read_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +65,15 @@ def read_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_optional(reader, spark: SparkSession, folder: str) -> DataFrame | None:
-    """A companion table, or None when it is absent or malformed."""
+    """A companion table, or None when it is absent or lacks required columns.
+
+    Any other error, such as a denied or failing read, is raised.
+    """
     try:
-        df = reader(spark, folder)
-        df.schema  # resolves the file listing and footer
-        return df
-    except Exception:
+        return reader(spark, folder)
+    except MissingColumnsError:
+        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
