@@ -115,11 +115,11 @@ def components(links: DataFrame) -> DataFrame:
 
 def _across_components(members: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of members in different components that can reach ``percent``."""
-    tokens = members.select("id", "n_shingles", "component", F.explode("shingles").alias("shingle")).checkpoint()
+    tokens = members.select("id", F.explode("shingles").alias("shingle"))
     known = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     ordered = tokens.join(known, "shingle").groupBy("id").agg(
-        F.first("n_shingles").alias("size"), F.first("component").alias("component"),
-        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered")).join(
+        members.select("id", F.col("n_shingles").alias("size"), "component"), "id")
     prefix = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
     early = ordered.select("id", "size", "component", F.posexplode(F.slice("ordered", F.lit(1), prefix))).filter(
         "col.n > 1").select(F.col("col.shingle").alias("shingle"), "id", "size", "component",
