@@ -76,7 +76,11 @@ def _group_sales(valid: DataFrame, key: str | Column, name: str) -> DataFrame:
 
 def channel_sales(valid: DataFrame) -> DataFrame:
     """Per channel (unknown included): gmv, orders, quantity, aov, share; unrounded."""
-    g = _group_sales(valid, "channel", "channel")
+    return channel_shares(_group_sales(valid, "channel", "channel"))
+
+
+def channel_shares(g: DataFrame) -> DataFrame:
+    """Results from the exact sums of each channel: ``_gmv``, ``orders`` and ``_qty``."""
     t = g.agg(dsum("_gmv").alias("_total"))
     return with_total(g, t).select(
         "channel",
@@ -131,17 +135,25 @@ def product_pareto(valid: DataFrame, top_n: int = config.PARETO_TOP_N) -> DataFr
     The top-N is a bounded ``TakeOrderedAndProject``; the running sum then
     runs over at most ``top_n`` rows.
     """
-    products = with_own_total(product_totals(valid))
+    return top_products(product_totals(valid), top_n).select(
+        "rank", "product_key", "product_name", "gmv", "gmv_share", "cumulative_share")
+
+
+def top_products(totals: DataFrame, top_n: int = config.PARETO_TOP_N) -> DataFrame:
+    """The products with the highest GMV from the exact sums of each (``_gmv``, ``orders`` and ``_qty``)."""
+    products = with_own_total(totals)
     top = products.orderBy(F.col("_gmv").desc(), F.col("product_key").asc()).limit(top_n)
     w = Window.orderBy(F.col("_gmv").desc(), F.col("product_key").asc())
     ranked = top.select(
         F.row_number().over(w).alias("rank"),
-        "product_key", "product_name", "_gmv", "_total",
+        "product_key", "product_name", "_gmv", "orders", "_qty", "_total",
         F.sum("_gmv").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
     )
     return ranked.select(
         F.col("rank").cast("int"), "product_key", "product_name",
         money_out("_gmv", None).alias("gmv"),
+        F.col("orders").cast("long"),
+        money_out(F.coalesce(F.col("_qty"), zero()), None).alias("quantity"),
         ratio("_gmv", "_total", None).alias("gmv_share"),
         ratio("_cum", "_total", None).alias("cumulative_share"),
     )
