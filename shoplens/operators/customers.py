@@ -78,6 +78,39 @@ def acquisition(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("new_customers"))
 
 
+def _intervals(valid: DataFrame) -> DataFrame:
+    """``user_id`` and whole ``days`` between each two consecutive orders of a known customer.
+
+    Orders are ranked by customer and time over all partitions, and each meets the next rank. So an account that
+    holds a large part of all orders is spread over many tasks.
+    """
+    dated = _known(valid).filter(F.col("order_ts").isNotNull()).select("user_id", "order_ts", "line_no")
+    ranked = global_rank(dated, [F.col("user_id"), F.col("order_ts"), F.col("line_no")], "_rank")
+    following = ranked.select((F.col("_rank") - 1).alias("_rank"), F.col("user_id").alias("_user"), F.col("order_ts").alias("_next"))
+    return ranked.join(following, "_rank").filter(F.col("user_id") == F.col("_user")).select(
+        "user_id", floor_days("order_ts", "_next").alias("days"))
+
+
+def repeat_interval(valid: DataFrame) -> DataFrame:
+    """Days between consecutive orders of each known customer with two orders or more."""
+    n = F.count(F.lit(1))
+    return _intervals(valid).groupBy("user_id").agg(
+        (n + 1).alias("orders"), n.alias("intervals"), F.avg("days").alias("mean_days"),
+        F.median("days").alias("median_days"), F.min("days").alias("shortest_days"), F.max("days").alias("longest_days"))
+
+
+def repeat_interval_distribution(valid: DataFrame) -> DataFrame:
+    """How often each number of days lies between two consecutive orders of a known customer."""
+    per_customer = _intervals(valid).groupBy("days", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    lengths = per_customer.groupBy("days").agg(F.sum("n").alias("intervals"), F.count(F.lit(1)).alias("customers"))
+    # One row for each number of days that occurs, so the windows are short.
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("intervals").over(Window.partitionBy())
+    return lengths.select(
+        F.col("days").alias("interval_days"), "intervals", "customers", (F.col("intervals") / total).alias("share"),
+        (F.sum("intervals").over(so_far) / total).alias("cumulative_share"))
+
+
 def customer_concentration(valid: DataFrame, fraction: float = config.TOP_CUSTOMER_FRACTION) -> DataFrame:
     """GMV of the top tenth of customers by spend and its share of all valid GMV."""
     customers = checkpoint(customer_totals_exact(valid))
@@ -321,3 +354,18 @@ g AS (SELECT f.cohort, CAST(date_diff('month', f.cohort, a.m) AS INTEGER) AS mon
 SELECT strftime(g.cohort, '%Y-%m') AS cohort, g.months_after, g.customers,
   {ratio_sql('g.customers', 's.customers')} AS share
 FROM g JOIN g s ON s.cohort = g.cohort AND s.months_after = 0"""
+
+_INTERVALS_CTE = f"""WITH {cleaned_detail_cte()},
+o AS (SELECT user_id, order_ts, lag(order_ts) OVER (PARTITION BY user_id ORDER BY order_ts, line_no) AS before
+      FROM valid WHERE user_id <> '{config.UNKNOWN}' AND order_ts IS NOT NULL),
+i AS (SELECT user_id, {floor_days_sql('before', 'order_ts')} AS days FROM o WHERE before IS NOT NULL)"""
+
+REPEAT_INTERVAL_SQL = f"""{_INTERVALS_CTE}
+SELECT user_id, count(*) + 1 AS orders, count(*) AS intervals, avg(days) AS mean_days, CAST(median(days) AS DOUBLE) AS median_days,
+  min(days) AS shortest_days, max(days) AS longest_days
+FROM i GROUP BY user_id"""
+
+REPEAT_INTERVAL_DISTRIBUTION_SQL = f"""{_INTERVALS_CTE},
+g AS (SELECT days AS interval_days, count(*) AS intervals, count(DISTINCT user_id) AS customers FROM i GROUP BY 1)
+SELECT *, intervals / sum(intervals) OVER () AS share,
+  sum(intervals) OVER (ORDER BY interval_days) / sum(intervals) OVER () AS cumulative_share FROM g"""

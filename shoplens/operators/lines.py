@@ -22,8 +22,9 @@ from ..functions.parsing import (
     MONEY, lenient_number, lenient_number_sql, parse_timestamp, parse_timestamp_sql, product_key,
     product_key_sql, strip_outer, strip_outer_sql,
 )
-from .customers import rfm_cte_sql, rfm_score
-from .sales import dsum
+from .customers import acquisition, customer_concentration, customer_totals_exact, rfm_cte_sql, rfm_score
+from .sales import dsum, top_products
+from .traffic import channel_funnel
 
 LINE_OUT = ("line_no", "order_id", "order_ts", "channel", "sku", "product_name", "category",
             "unit_price", "quantity", "amount", "user_id", "province", "status", "carrier",
@@ -271,19 +272,43 @@ def lines_rfm_segments(cleaned: DataFrame) -> DataFrame:
         money_out(F.coalesce(F.col("_gmv"), F.lit(0).cast("decimal(28,4)")), None).alias("gmv"))
 
 
-def lines_product_sales(cleaned: DataFrame) -> DataFrame:
+def _product_totals(cleaned: DataFrame) -> DataFrame:
+    """Per product name key: the first spelling, exact gmv, orders and quantity."""
     valid = valid_lines(cleaned).withColumn("product_key", product_key("product_name"))
     per_order = valid.groupBy("product_key", "order_id").agg(
         F.min_by("product_name", "line_no").alias("_name"), F.min("line_no").alias("_first"),
         dsum("amount").alias("_gmv"), F.sum("quantity").alias("_qty"))
-    g = per_order.groupBy("product_key").agg(
+    return per_order.groupBy("product_key").agg(
         F.min_by("_name", "_first").alias("product_name"), dsum("_gmv").alias("_gmv"),
         F.count(F.lit(1)).alias("orders"), F.sum("_qty").alias("_qty"))
-    return g.select(
+
+
+def lines_product_sales(cleaned: DataFrame) -> DataFrame:
+    return _product_totals(cleaned).select(
         "product_key", "product_name", money_out("_gmv", None).alias("gmv"), F.col("orders").cast("long"),
         money_out(F.coalesce(F.col("_qty"), F.lit(0).cast("decimal(28,4)")), None).alias("quantity"))
 
 
+def lines_top_products(cleaned: DataFrame) -> DataFrame:
+    """The 15 products with the highest valid GMV and their share of the whole."""
+    return top_products(_product_totals(cleaned))
+
+
+def lines_concentration(cleaned: DataFrame) -> DataFrame:
+    """GMV of the top tenth of customers by spend and its share of all valid GMV."""
+    return customer_concentration(valid_lines(cleaned)).drop("small_sample")
+
+
+def lines_acquisition(cleaned: DataFrame) -> DataFrame:
+    """New customers per month of their first valid line."""
+    return acquisition(customer_totals_exact(valid_lines(cleaned)))
+
+
+def lines_channel_traffic(cleaned: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Traffic funnel and rates per channel beside the valid GMV of its lines."""
+    return channel_funnel(traffic, valid_lines(cleaned))
+
+
 def lines_brand_top(cleaned: DataFrame, catalog_raw: DataFrame, top_n: int = 10) -> DataFrame:
     """Top brands of valid lines; a SKU's brand comes from its first catalog listing."""
     per_sku = valid_lines(cleaned).groupBy("sku").agg(dsum("amount").alias("_gmv"))
@@ -503,3 +528,23 @@ BASKET_SIZE_SQL = f"""{_LW},
 o AS (SELECT order_id, count(*) AS lines, count(DISTINCT sku) AS skus FROM lines GROUP BY order_id),
 g AS (SELECT lines, skus, count(*) AS orders FROM o GROUP BY 1, 2)
 SELECT lines, skus, orders, {ratio_sql('orders', '(SELECT sum(orders) FROM g)')} AS share FROM g"""
+
+LINES_TOP_PRODUCTS_SQL = f"""WITH p AS ({LINES_PRODUCT_SALES_SQL}),
+r AS (SELECT CAST(row_number() OVER w AS INTEGER) AS rank, *, gmv / nullif(sum(gmv) OVER (), 0) AS gmv_share,
+        sum(gmv) OVER w / nullif(sum(gmv) OVER (), 0) AS cumulative_share
+      FROM p WINDOW w AS (ORDER BY gmv DESC, product_key))
+SELECT rank, product_key, product_name, gmv, orders, quantity, gmv_share, cumulative_share FROM r WHERE rank <= 15"""
+
+_LINE_CUSTOMERS = f"""{_LW},
+c AS (SELECT user_id, sum(amount) AS spend, min(order_ts) AS first_order
+      FROM lines_valid WHERE user_id <> '{config.UNKNOWN}' GROUP BY 1)"""
+
+LINES_CONCENTRATION_SQL = f"""{_LINE_CUSTOMERS},
+n AS (SELECT count(*) AS n, CAST(greatest(1, round_even(count(*) * 0.1, 0)) AS BIGINT) AS k FROM c),
+t AS (SELECT sum(spend) AS top FROM (SELECT spend, row_number() OVER (ORDER BY spend DESC, user_id) AS r FROM c), n WHERE r <= k)
+SELECT n AS customer_count, k AS top_customers, {money_out_sql('top')} AS top_gmv,
+  {ratio_sql('top', '(SELECT sum(amount) FROM lines_valid)')} AS top_gmv_share
+FROM n, t WHERE n > 0"""
+
+LINES_ACQUISITION_SQL = f"""{_LINE_CUSTOMERS}
+SELECT strftime(first_order, '%Y-%m') AS month, count(*) AS new_customers FROM c WHERE first_order IS NOT NULL GROUP BY 1"""

@@ -81,6 +81,18 @@ def channel_traffic(traffic: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def channel_funnel(traffic: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per traffic channel: funnel sums, valid GMV and rates."""
+    gmv = valid.groupBy("channel").agg(dsum("amount").alias("_gmv"))
+    return _sums(traffic, "channel").join(gmv, "channel", "left").select(
+        "channel", *COUNTS,
+        money_out(F.coalesce("_gmv", F.lit(0).cast("decimal(28,4)"))).alias("gmv"),
+        ratio("visitors", "impressions").alias("visit_rate"),
+        ratio("carts", "visitors").alias("cart_rate"),
+        ratio("orders", "visitors").alias("conversion"),
+    )
+
+
 def daily_channel_orders(raw_orders: DataFrame) -> DataFrame:
     """Deduplicated orders of any status per day and channel on a zero-filled calendar.
 

@@ -200,6 +200,9 @@ def run_lines(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: Dat
         "lines_fulfilment": lines.lines_fulfilment(cleaned),
         "lines_product_sales": lines.lines_product_sales(cleaned),
         "lines_refund_reasons": lines.lines_refund_reasons(cleaned),
+        "lines_top_products": lines.lines_top_products(cleaned),
+        "lines_concentration": lines.lines_concentration(cleaned),
+        "lines_acquisition": lines.lines_acquisition(cleaned),
         "lines_rfm_segments": lines.lines_rfm_segments(cleaned),
         "latest_orders": lines.latest_orders(cleaned_out),
         "customer_totals": customer_rows,
@@ -214,6 +217,7 @@ def run_lines(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: Dat
         results["traffic_funnel"] = traffic.traffic_funnel(traffic_rows)
         results["traffic_rates"] = traffic.traffic_rates(traffic_rows)
         results["traffic_monthly"] = traffic.traffic_monthly(traffic_rows)
+        results["lines_channel_traffic"] = lines.lines_channel_traffic(cleaned, traffic_rows)
     outputs.update(write_results(results, f"{output}/results"))
     return spark.read.parquet(outputs["lines_kpi"]), outputs
 

@@ -451,3 +451,27 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_size(spark: SparkSession, folder: str) -> DataFrame:
     return lines.basket_size(upload_lines(spark, folder))
+
+
+def repeat_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_interval(_valid(spark, folder))
+
+
+def repeat_interval_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_interval_distribution(_valid(spark, folder))
+
+
+def lines_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_top_products(upload_lines(spark, folder))
+
+
+def lines_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_concentration(upload_lines(spark, folder))
+
+
+def lines_acquisition(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_acquisition(upload_lines(spark, folder))
+
+
+def lines_channel_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.lines_channel_traffic(upload_lines(spark, folder), _traffic(spark, folder))
