@@ -1,7 +1,7 @@
 """Command line: route an input file to its profile and run that job.
 
     spark-submit -m shoplens run orders.csv --output /runs/2024-06-30 \\
-        [--catalog product_catalog.csv] [--traffic traffic_daily.csv] [--profile auto|detail|export|lines]
+        [--catalog product_catalog.csv] [--traffic traffic_daily.csv] [--profile auto|detail|export|lines] [--multi-line]
 
 The profile is decided from the input's columns (header line or Parquet
 schema), not from a failed read: a broken detail file reports its own missing
@@ -18,15 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import files
-from ..sources.tables import MissingColumnsError
+from ..sources.tables import MissingColumnsError, read_optional
 from . import jobs
 
 
 def _columns(spark: SparkSession, path: str) -> list[str]:
     if path.lower().rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).columns
-    enc = next(iter(files.file_encodings(spark, path).values()), "UTF-8")
-    header = files.first_line(spark, path, enc)
+    header = next((header for _, header in files.file_headers(spark, path).values()), "")
     names = [h.strip() for h in header.split(files.pick_delimiter(header))]
     detail = [files.DETAIL_HEADERS.get(files.strip_header(n), files.strip_header(n)) for n in names]
     exported = list(files.map_headers(names, files.EXPORT_ALIASES).values())
@@ -40,30 +39,27 @@ def route(spark: SparkSession, path: str) -> str:
     return profile
 
 
-def _companion(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if not path:
-        return None
-    try:
-        if path.lower().rstrip("/").endswith(".parquet"):
-            return spark.read.parquet(path)
-        return spark.read.option("header", True).csv(path)
-    except Exception:
-        return None
-
-
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     profile = args.profile if args.profile != "auto" else route(spark, args.input)
-    catalog = _companion(spark, args.catalog)
-    if catalog is not None and "line_no" not in catalog.columns:
-        catalog = files.with_position(catalog)
-    traffic = _companion(spark, args.traffic)
+    multi_line = args.multi_line
+
+    def companion(read, path: str | None) -> DataFrame | None:
+        if not path:
+            return None
+        found = read_optional(lambda s, p: read(s, p, multi_line), spark, path)
+        if found is None:
+            print(f"{path} is absent or lacks columns; results that need it are left out", file=sys.stderr)
+        return found
+
+    catalog = companion(files.read_catalog_file, args.catalog)
+    traffic = companion(files.read_traffic_file, args.traffic)
     try:
         if profile == "detail":
-            jobs.run_detail(spark, files.read_orders_file(spark, args.input), args.output, catalog, traffic)
+            jobs.run_detail(spark, files.read_orders_file(spark, args.input, multi_line), args.output, catalog, traffic)
         elif profile == "export":
-            jobs.run_export(spark, files.read_export_file(spark, args.input), args.output)
+            jobs.run_export(spark, files.read_export_file(spark, args.input, multi_line), args.output)
         else:
-            jobs.run_lines(spark, files.read_upload_file(spark, args.input), args.output, catalog, traffic)
+            jobs.run_lines(spark, files.read_upload_file(spark, args.input, multi_line), args.output, catalog, traffic)
     except jobs.ValidationFailed as failed:
         print(failed, file=sys.stderr)
         return 1
@@ -80,6 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     r.add_argument("--catalog")
     r.add_argument("--traffic")
     r.add_argument("--profile", choices=("auto", "detail", "export", "lines"), default="auto")
+    r.add_argument("--multi-line", action="store_true", help="quoted CSV cells may hold line breaks")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("shoplens").getOrCreate()
     try:

@@ -7,6 +7,11 @@
   the header line; headers matched loosely (case, spaces, ``_``, ``-``,
   parentheses and colons are ignored).
 
+* Catalog and traffic: UTF-8 CSV with Chinese or English headers, or Parquet.
+
+Cells in quotes may hold line breaks if the readers are told so (``multi_line``);
+Spark then reads each file in one task, so large inputs should come in many files.
+
 Every cell is read as text. Files without a ``line_no`` column get one from
 their position in the input (file, then byte offset, then row within the
 split), numbered by the distributed ``global_rank``.
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +86,15 @@ DETAIL_HEADERS: Mapping[str, str] = {
     "发货时间": "shipped_at", "签收时间": "delivered_at", "退款原因": "refund_reason",
 }
 
+# Catalog and traffic headers as exported in Chinese, and their column names.
+CATALOG_HEADERS: Mapping[str, str] = {
+    "商品ID": "product_id", "商品名称": "product_name", "品类": "category", "品牌": "brand", "单价": "list_price",
+    "在售状态": "sale_status",
+}
+TRAFFIC_HEADERS: Mapping[str, str] = {
+    "日期": "day", "渠道": "channel", "曝光数": "impressions", "访客数": "visitors", "加购数": "carts", "下单数": "orders",
+}
+
 DELIMITERS = (",", "\t", ";")
 _KEY_NOISE = re.compile(r"[\s_\-（）():：]")
 
@@ -118,33 +133,37 @@ def map_headers(columns: Iterable[str], aliases: Mapping[str, tuple[str, ...]],
     return mapped
 
 
-def file_encodings(spark: SparkSession, path: str) -> dict[str, str]:
-    """Per input file: 'UTF-8' when every line is valid UTF-8, else 'GB18030'.
+def file_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, str]]:
+    """Per input file: its encoding and header line.
 
-    One boolean per line is reduced to one row per file; only that small
-    result reaches the driver.
+    The encoding is 'UTF-8' when every line is valid UTF-8, else 'GB18030'. Each file is
+    reduced to one row, and only those rows reach the driver.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("f"), F.is_valid_utf8("value").alias("ok"))
-    rows = lines.groupBy("f").agg(F.bool_and("ok").alias("ok")).collect()
-    return {r.f: ("UTF-8" if r.ok else "GB18030") for r in rows}
-
-
-def _read_csv(spark: SparkSession, files: list[str], encoding: str, sep: str = ",") -> DataFrame:
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.is_valid_utf8("value").alias("valid"), "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    rows = lines.groupBy("file").agg(
+        F.bool_and("valid").alias("valid"), F.min_by(F.col("value").cast("binary"), "place").alias("header")).collect()
+    found = {}
+    for row in sorted(rows):
+        encoding = "UTF-8" if row.valid else "GB18030"
+        found[row.file] = encoding, bytes(row.header).decode(encoding, errors="replace").lstrip("\ufeff")
+    return found
+
+
+def _read_csv(spark: SparkSession, files: list[str], encoding: str, sep: str = ",",
+              multi_line: bool = False) -> DataFrame:
     if encoding.upper() != "UTF-8":
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    return (spark.read.option("header", True).option("encoding", encoding).option("sep", sep)
-            .option("escape", '"').option("inferSchema", False).csv(files)
-            .select("*", F.col("_metadata.file_path").alias("_file"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_row")))
+    return _placed(spark.read.option("header", True).option("encoding", encoding).option("sep", sep)
+                   .option("escape", '"').option("multiLine", multi_line).csv(files))
 
 
-def with_position(df: DataFrame) -> DataFrame:
-    """Add ``line_no`` (file position) to a frame read straight from delimited files."""
-    placed = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_row"))
-    return _with_line_no(placed)
+def _placed(df: DataFrame) -> DataFrame:
+    """Add where each row of a frame stands that was read straight from files."""
+    return df.select("*", F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_row"))
 
 
 def _with_line_no(df: DataFrame) -> DataFrame:
@@ -154,37 +173,23 @@ def _with_line_no(df: DataFrame) -> DataFrame:
     return ranked.withColumn("line_no", F.col("_pos") - 1).drop("_file", "_block", "_row", "_pos")
 
 
-def _read_encoded(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
-    groups: dict[str, list[str]] = {}
-    for f, enc in sorted(file_encodings(spark, path).items()):
-        groups.setdefault(enc, []).append(f)
+def _read_encoded(spark: SparkSession, path: str, sep: str | None = None, multi_line: bool = False) -> DataFrame:
+    groups: dict[tuple[str, str], list[str]] = {}
+    for file, (encoding, header) in file_headers(spark, path).items():
+        groups.setdefault((encoding, sep or pick_delimiter(header)), []).append(file)
     if not groups:
         raise ValueError(f"no input files at {path}")
-    frames = []
-    for enc, files in groups.items():
-        delimiter = sep or pick_delimiter(first_line(spark, files[0], enc))
-        frames.append(_read_csv(spark, files, enc, delimiter))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
+    frames = [_read_csv(spark, files, *form, multi_line) for form, files in groups.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
-def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
-    """The header line of one file, decoded; only the first line is read."""
-    row = spark.read.text(path).limit(1).select(F.col("value").cast("binary").alias("b")).first()
-    if row is None:
-        return ""
-    return bytes(row.b).decode(encoding.lower(), errors="replace").lstrip("\ufeff")
 
-
-def read_orders_file(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Detail order rows from CSV or Parquet; Chinese headers are renamed."""
     lower = path.lower().rstrip("/")
     if lower.endswith(".parquet"):
-        df = spark.read.parquet(path)
+        df = _placed(spark.read.parquet(path))
     elif lower.endswith(".csv"):
-        df = _read_csv(spark, [path], "UTF-8")
+        df = _read_csv(spark, [path], "UTF-8", multi_line=multi_line)
     else:
         raise ValueError(f"unsupported input type: {path} (expected .csv or .parquet)")
     renamed = df.select(*[F.col(f"`{c}`").alias(DETAIL_HEADERS.get(strip_header(c), strip_header(c)))
@@ -193,9 +198,9 @@ def read_orders_file(spark: SparkSession, path: str) -> DataFrame:
     return _with_line_no(renamed)
 
 
-def read_export_file(spark: SparkSession, path: str) -> DataFrame:
+def read_export_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """An order-level platform export in UTF-8 or GB18030 with its header aliases."""
-    df = _read_encoded(spark, path, sep=",")
+    df = _read_encoded(spark, path, ",", multi_line)
     mapping = map_headers([c for c in df.columns if not c.startswith("_")], EXPORT_ALIASES)
     missing = [c for c in config.EXPORT_REQUIRED if c not in mapping.values()]
     if missing:
@@ -204,12 +209,12 @@ def read_export_file(spark: SparkSession, path: str) -> DataFrame:
     return _with_line_no(df.select(*keep, "_file", "_block", "_row"))
 
 
-def read_upload_file(spark: SparkSession, path: str) -> DataFrame:
+def read_upload_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Uploaded order lines: encoding and delimiter detected, headers matched loosely.
 
     Fails without an order id, or without an amount or a price and a quantity.
     """
-    df = _read_encoded(spark, path)
+    df = _read_encoded(spark, path, multi_line=multi_line)
     mapping = map_headers([c for c in df.columns if not c.startswith("_")], UPLOAD_ALIASES, key=header_key)
     fields = set(mapping.values())
     if "order_id" not in fields:
@@ -219,3 +224,22 @@ def read_upload_file(spark: SparkSession, path: str) -> DataFrame:
     keep = [F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()]
     absent = [F.lit(None).cast("string").alias(c) for c in config.LINES_COLUMNS if c not in fields]
     return _with_line_no(df.select(*keep, *absent, "_file", "_block", "_row"))
+
+
+def _read_companion(spark: SparkSession, path: str, headers: Mapping[str, str], required: Iterable[str],
+                    multi_line: bool) -> DataFrame:
+    if path.lower().rstrip("/").endswith(".parquet"):
+        return require_columns(_placed(spark.read.parquet(path)), required, path)
+    df = _read_csv(spark, [path], "UTF-8", multi_line=multi_line)
+    names = {c: headers.get(strip_header(c), strip_header(c)) for c in df.columns}
+    return require_columns(df.withColumnsRenamed(names), required, path)
+
+
+def read_catalog_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A product catalog; fails without one of its columns."""
+    return _with_line_no(_read_companion(spark, path, CATALOG_HEADERS, config.CATALOG_COLUMNS, multi_line))
+
+
+def read_traffic_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Daily channel traffic; fails without one of its columns."""
+    return _read_companion(spark, path, TRAFFIC_HEADERS, config.TRAFFIC_COLUMNS, multi_line).select(*config.TRAFFIC_COLUMNS)

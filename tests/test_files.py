@@ -103,3 +103,31 @@ def test_command_line_routes_and_reports_failures(spark, scratch):
     assert cli.route(spark, export) == "export"
     junk = _write(os.path.join(scratch, "junk.csv"), "a,b\n1,2\n")
     assert cli.main(["run", junk, "--output", os.path.join(scratch, "out3")]) == 2
+
+
+def test_quoted_line_breaks(spark, scratch):
+    text = DETAIL_HEADER + '\nO1,2024-01-01,天猫,P1,"甲\n乙",10,1,10,U1,浙江,已完成\nO2,2024-01-02,天猫,P1,甲,10,1,10,U1,浙江,已完成\n'
+    df = files.read_orders_file(spark, _write(os.path.join(scratch, "breaks.csv"), text), multi_line=True)
+    assert sorted((r.line_no, r.product_name) for r in df.collect()) == [(0, "甲\n乙"), (1, "甲")]
+
+
+def test_each_upload_file_has_its_own_delimiter(spark, scratch):
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "a.csv"), "订单号,金额\nA,1\n")
+    _write(os.path.join(folder, "b.csv"), "订单号;金额\nB;2\n")
+    assert {(r.order_id, r.amount) for r in files.read_upload_file(spark, folder).collect()} == {("A", "1"), ("B", "2")}
+
+
+def test_command_line_reads_companions_and_skips_malformed_ones(spark, scratch, capsys):
+    from shoplens.plans import cli
+
+    orders = _write(os.path.join(scratch, "o.csv"), DETAIL_HEADER + "\nO1,2024-01-01,天猫,P1,甲,10,1,10,U1,浙江,已完成\n")
+    catalog = _write(os.path.join(scratch, "c.csv"), "﻿商品ID,商品名称,品类,品牌,单价,在售状态\nP1,甲,茶,山,10,在售\n")
+    traffic = _write(os.path.join(scratch, "t.csv"), "日期,渠道,曝光数\n2024-01-01,天猫,9\n")
+    output = os.path.join(scratch, "companions")
+    assert cli.main(["run", orders, "--output", output, "--catalog", catalog, "--traffic", traffic]) == 0
+    brands = spark.read.parquet(f"{output}/results/brand_top").collect()
+    assert [(r.brand, r.gmv) for r in brands] == [("山", 10.0)]
+    assert not os.path.exists(f"{output}/results/traffic_funnel")
+    assert "t.csv" in capsys.readouterr().err
