@@ -8,13 +8,12 @@ of coordinates put similar sets into common buckets with a probability of over
 0.9999 at the threshold.
 
 A bucket may hold a large part of a corpus, so its members are not compared in
-all pairs. Each round compares the members with one hub, the member with most
-confirmed links, and skips those that already share its component. The members
-of buckets that still hold several components then meet in a prefix-filtered
-join: with shingles ordered by rarity, two similar sets must share one of their
-rarest, early enough for the rest to reach the threshold. It finds every link
-that is left, and a copy with many words of its own meets nobody. Each link is
-confirmed on the full sets.
+all pairs. They are compared with one hub, first a member chosen by a hash, then
+the one with most confirmed links. The members of buckets that still hold several
+components meet in a prefix-filtered join: with shingles ordered by rarity, two
+similar sets must share one of their rarest, early enough for the rest to reach
+the threshold. It finds every link that is left, and a copy with many words of its
+own meets nobody. Each link is confirmed on the full sets.
 
 Texts that are null or without words have an empty set and are linked with
 nothing. Ties go to the smallest key.
@@ -33,7 +32,6 @@ from ..sources.tables import read_table
 from .batches import map_texts
 
 BANDS, ROWS = 28, 5
-HUB_ROUNDS = 2
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
@@ -91,26 +89,31 @@ def _sets(words: int):
     return lambda texts: [pa.array([shingle_set(t, words).view(np.int64) for t in texts], pa.list_(pa.int64()))]
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id reachable over the links ``a``, ``b``.
+def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
+    """``id``, ``component`` (the smallest id reachable over the links ``a``, ``b``) and ``links`` (their number).
 
     Every round takes the least label among the neighbours and then the label's
-    own label, so that long chains take few rounds.
+    own label, so that long chains take few rounds. After a given number of
+    ``rounds``, ids with equal labels are connected, but others may be as well.
     """
-    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
-        links.select(F.col("b").alias("id"), F.col("a").alias("other"))).checkpoint()
-    labels = both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
-    while True:
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).toDF(
+        "id", "other").checkpoint()
+    labels = both.groupBy("id").agg(F.least("id", F.min("other")).alias("component"),
+                                    F.count(F.lit(1)).alias("links")).checkpoint()
+    done = 0
+    while done != rounds:
         near = both.join(labels.select(F.col("id").alias("other"), "component"), "other").groupBy("id").agg(
             F.min("component").alias("near"))
-        lower = labels.join(near, "id").select("id", F.least("component", "near").alias("next"), "component")
+        lower = labels.join(near, "id").select("id", F.least("component", "near").alias("next"), "component", "links")
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
         moved = lower.join(jump, "next", "left").select(
-            "id", F.least("next", "further").alias("component"),
+            "id", F.least("next", "further").alias("component"), "links",
             (F.least("next", "further") != F.col("component")).alias("changed")).checkpoint()
-        labels = moved.select("id", "component")
-        if moved.filter("changed").isEmpty():
-            return labels
+        labels = moved.drop("changed")
+        done += 1
+        if rounds is None and moved.filter("changed").isEmpty():
+            break
+    return labels
 
 
 def _across_components(members: DataFrame, percent: int) -> DataFrame:
@@ -141,14 +144,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     digests = map_texts(rows, "id", "text", _digest(words),
                         "n_shingles long, set_key binary, bands array<long>").checkpoint()
-    first = digests.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
-    classes = digests.select("id", "n_shingles", "set_key").join(first, "set_key", "left").select(
-        "id", "n_shingles", F.coalesce("first", "id").alias("first")).checkpoint()
-
-    members = digests.join(classes.filter("id = first").select("id"), "id", "left_semi").select(
-        "id", "n_shingles", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    buckets = members.join(shared, "band").checkpoint()
+    # Equal sets have equal sizes and bands.
+    first = digests.filter("n_shingles > 0").groupBy("set_key").agg(
+        F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"),
+        F.first("bands").alias("bands")).checkpoint()
+
+    members = first.select(F.col("first").alias("id"), "n_shingles", F.explode("bands").alias("band"))
+    hubs = members.groupBy("band").agg(
+        F.max(F.struct(F.xxhash64("id", "band"), "id", "n_shingles")).alias("hub"),
+        F.count(F.lit(1)).alias("n")).filter("n > 1")
+    buckets = members.join(hubs.select("band", "hub"), "band").checkpoint()
     sets = map_texts(rows.join(buckets.select("id").distinct(), "id", "left_semi"), "id", "text", _sets(words),
                      "shingles array<long>").checkpoint()
 
@@ -158,32 +163,35 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         return pairs.select("a", "b").distinct().join(a, "a").join(b, "b").filter(
             common * 100 >= (F.size("a_set") + F.size("b_set") - common) * percent).select("a", "b").checkpoint()
 
-    def within_length(a: str, b: str):
-        return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
-
-    links, labels = None, None
-    for last in [False] * HUB_ROUNDS + [True]:
-        placed = buckets.withColumns({"component": F.col("id"), "links": F.lit(0)}) if links is None else (
-            buckets.join(labels, "id", "left")
-            .join(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
-                F.count(F.lit(1)).alias("links")), "id", "left")
-            .withColumns({"component": F.coalesce("component", "id"), "links": F.coalesce("links", F.lit(0))}))
-        hubs = placed.groupBy("band").agg(
-            F.max(F.struct("links", F.xxhash64("id", "band"), "id", "n_shingles", "component")).alias("hub"),
-            F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        if last:
-            left = placed.join(hubs.select("band"), "band", "left_semi").select(
-                "id", "n_shingles", "component").distinct()
-            pairs = _across_components(left.join(sets, "id"), percent)
-        else:
-            pairs = placed.join(hubs.select("band", "hub"), "band").filter(
-                (F.col("component") != F.col("hub.component")) & within_length("n_shingles", "hub.n_shingles")).select(
-                F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
-        found = confirmed(pairs)
-        links = found if links is None else links.unionByName(found).distinct()
-        labels = components(links)
-
-    return classes.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
+    size, hub_size = F.col("n_shingles") * 100, F.col("hub.n_shingles") * 100
+    alike = (size >= F.col("hub.n_shingles") * percent) & (hub_size >= F.col("n_shingles") * percent)
+    pair = F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")
+    links = confirmed(buckets.filter((F.col("id") != F.col("hub.id")) & alike).select(*pair))
+
+    def placed(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Members with their component and links, and the hubs of buckets with several components."""
+        members = buckets.select("id", "band", "n_shingles").join(labels, "id", "left").withColumns(
+            {"component": F.coalesce("component", "id"), "links": F.coalesce("links", F.lit(0))})
+        return members, members.groupBy("band").agg(
+            F.max(F.struct("links", "id", "n_shingles", "component")).alias("hub"),
+            F.min("component").alias("low"), F.max("component").alias("high")).filter(
+            "low < high").select("band", "hub")
+
+    members, hubs = placed(components(links, rounds=1))
+    links = links.unionByName(confirmed(members.join(hubs, "band").filter(
+        (F.col("component") != F.col("hub.component")) & alike).select(*pair)))
+    labels = components(links, rounds=1)
+    members, hubs = placed(labels)
+    apart = members.join(hubs, "band", "left_semi").select("id", "n_shingles", "component").distinct().checkpoint()
+    found = confirmed(_across_components(apart.join(sets, "id"), percent))
+    # The labels link each id with the smallest one known, which saves rounds.
+    known = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    labels = components(links.unionByName(found).unionByName(known))
+
+    classes = digests.select("id", "n_shingles", "set_key").join(
+        first.select("set_key", "first"), "set_key", "left").select(
+        "id", "n_shingles", F.coalesce("first", "id").alias("first"))
+    return classes.join(labels.select(F.col("id").alias("first"), "component"), "first", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "first").alias("component_id"),
         (F.coalesce("component", "first") == F.col("id")).alias("kept"))
 
