@@ -31,6 +31,49 @@ def test_names_equal_brute_force():
         assert got and got <= brute(text)
 
 
+#: Usual notices, with made-up names of holders and programs.
+NOTICES = {
+    "GPL-2.0": [
+        "Frob is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation."],
+    "GPL-3.0": [
+        "This file is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version."],
+    "LGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version."],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version."],
+    "BSD-3-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: * Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. * Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. * Neither the name of Frob Works nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+}
+
+
+def test_notices_get_their_own_name():
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for notices in (NOTICES, licenses.TEMPLATES):
+        for name, texts in notices.items():
+            for text in texts:
+                assert [m[0] for m in scanner.scan([f"Lorem ipsum. {text} Dolor sit amet."])[0]] == [name], text
+
+
 def test_frame(spark):
     rows = [(1, None), (2, ""), (3, "All rights"), (4, "x. Released under the\nMIT license! y"), (5, "word " * 50_000)]
     df = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, notices int")
