@@ -2,9 +2,9 @@
 
 Every template is compared with windows of its own length that start at each word.
 The least value of each permutation over all windows comes from sliding minima, so
-the cost does not grow with the length of the templates. Five bands of one value
-retrieve a template from a window that shares 80 % of its shingles with a
-probability of over 0.999. The match counts if the window then really contains that
+the cost does not grow with the length of the templates. A window of equal length
+that holds 80 % of a template's shingles has a Jaccard similarity of 2/3 with it, so
+seven bands of one value retrieve it with a probability of over 0.999. The match counts if the window then really contains that
 share of the template's shingles.
 
 Texts that are null, empty or shorter than a template's first shingle have no
@@ -26,7 +26,7 @@ from ..sources.tables import read_table
 from .batches import map_texts
 
 WORDS = 3
-BANDS = 5
+BANDS = 7
 PERCENT = 80
 
 

@@ -1,6 +1,7 @@
 """License notices against a containment check of every window of made-up texts."""
 
 import random
+import re
 
 import numpy as np
 
@@ -31,6 +32,23 @@ def test_names_equal_brute_force():
         assert got and got <= brute(text)
 
 
+def test_matches_at_the_threshold_equal_brute_force():
+    """Words of notices are replaced in random order while 80 % of the shingles stay, and then one more."""
+    rng = random.Random(2)
+    for name, texts in licenses.TEMPLATES.items():
+        for notice in texts:
+            own, scanner = set(licenses.shingles(notice).tolist()), licenses.Scanner({name: [notice]})
+            changed = []
+            for _ in range(12):
+                words = re.findall("[0-9a-z]+", notice.lower())
+                for i in rng.sample(range(len(words)), len(words)):
+                    before, words[i] = " ".join(words), f"other{rng.randrange(10**9)}"
+                    if len(own.intersection(licenses.shingles(" ".join(words)).tolist())) < 0.8 * len(own):
+                        break
+                changed += [before, " ".join(words)]
+            assert [bool(found) for found in scanner.scan(changed)] == [True, False] * 12, notice
+
+
 #: Usual notices, with made-up names of holders and programs.
 NOTICES = {
     "GPL-2.0": [
