@@ -5,8 +5,9 @@ The tagger learns from spans that they label in a bounded sample, some of them
 rewritten in ways that no pattern covers, such as a phone number without its
 country code. It adds what it finds beside the patterns' spans.
 
-All four kinds hold a digit or an @ sign. So the tagger reads every window of 96
-characters that has one; no other can hold a span. Windows overlap by half, and
+All four kinds hold a digit, an @ sign or an "at" in brackets that stands for it. So
+the tagger reads every window of 96 characters that has one of these, and those around
+a bracketed "at" as far as an address may reach. Windows overlap by half, and
 each character takes its tag from the window in whose middle it lies, so a span
 that crosses windows is put together again.
 
@@ -31,6 +32,7 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 2000
 STEPS = 500
 SPAN = 96
+REACH = 64  # characters before and after a spelt-out @ that its address may take
 SHORTEST = 7  # characters of a span that the tagger may add
 
 _domain = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+").match
@@ -40,6 +42,8 @@ _ip = re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 _sign = re.compile(r"[0-9@]").search
+_spelt = re.compile(r"[(\[{<] ?at ?[)\]}>]", re.IGNORECASE).finditer
+_SPELT = (" (at) ", "(at)", " [at] ", "[at]")
 
 Span = tuple[int, int, int]  # start, index in KINDS, end
 
@@ -100,7 +104,9 @@ def _rewritten(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[
             continue
         span = text[start:end]
         if rng.random() < 0.4:
-            span = re.sub(r"^\+[0-9]+ ", "", span) if kind == 3 else span.replace("@", " (at) ") if kind == 0 else span
+            span = re.sub(r"^\+[0-9]+ ", "", span) if kind == 3 else span
+            if kind == 0:
+                span = span.replace("@", _SPELT[rng.integers(len(_SPELT))])
         parts += [text[last:start], span]
         size += start - last
         out.append((size, kind, size + len(span)))
@@ -108,15 +114,21 @@ def _rewritten(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[
     return "".join(parts) + text[last:], out
 
 
+def _signs(text: str, read: np.ndarray, reach: int = 0) -> np.ndarray:
+    """Places of digits, @ signs and spelt-out ones, these with ``reach`` characters on either side."""
+    spelt = [np.arange(max(0, m.start() - reach), min(len(read), m.start() + reach + 1)) for m in _spelt(text)]
+    return np.concatenate([np.flatnonzero((read >= 48) & (read < 58) | (read == 64)), *spelt])
+
+
 def training_batches(texts: list[str], steps: int = STEPS, batch: int = 48) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows around digits and @ signs with the tags of their labelled spans."""
+    """Windows around digits and @ signs, also spelt-out ones, with the tags of their labelled spans."""
     rng = np.random.default_rng(4)
-    rows = []
+    rows, signs = [], []
     for text in texts:
         for round_ in range(2):
             changed, spans = _rewritten(text, pattern_spans(text), rng) if round_ else (text, pattern_spans(text))
             rows.append((codes(changed), _tags(len(changed), spans)))
-    signs = [np.flatnonzero((c >= 48) & (c < 58) | (c == 64)) for c, _ in rows]
+            signs.append(_signs(changed, rows[-1][0]))
     rows, signs = [r for r, s in zip(rows, signs) if len(s)], [s for s in signs if len(s)]
     for _ in range(steps if rows else 0):
         seen, wanted = np.zeros((2, batch, SPAN), np.int64)
@@ -133,13 +145,13 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     windows, places, tags = [], [], []
     for i, text in enumerate(texts):
         tags.append(np.zeros(0, np.int64))
-        if not _sign(text):
+        if not _sign(text) and not any(_spelt(text)):
             continue
         read = codes(text)
         tags[i] = np.zeros(len(read), np.int64)
         padded = np.zeros((len(read) // half + 1) * half + half, np.int64)
         padded[quarter:quarter + len(read)] = read
-        signs = np.flatnonzero((padded >= 48) & (padded < 58) | (padded == 64)) // half
+        signs = (_signs(text, read, REACH) + quarter) // half
         for w in np.union1d(signs, signs[signs > 0] - 1).tolist():
             if len(part := padded[w * half:w * half + SPAN]) == SPAN:
                 windows.append(part)

@@ -74,6 +74,30 @@ def test_tagger_finds_what_patterns_miss(spark):
     assert found >= 85 and out[900] == out[901] == out[902] == []
 
 
+def test_tagger_reads_addresses_in_texts_without_digits():
+    rng = random.Random(3)
+
+    def name(n):
+        return "".join(rng.choices("abcdefghijklmnoprstuvw", k=n))
+
+    def text(at, size=6):
+        words = [rng.choice("lorem ipsum dolor sit amet".split()) for _ in range(60)]
+        address = f"{name(size)}.{name(size)}{at}{name(size)}.{rng.choice(['com', 'org'])}"
+        words[rng.randrange(60)] = address
+        return " ".join(words), address
+
+    tagger = Tagger(2 * len(pd_.KINDS) + 1).fit(pd_.training_batches(
+        [text("@", rng.randrange(3, 16))[0] for _ in range(300)]))
+    for at in (" (at) ", "[at]"):
+        for size in (6, 14):
+            made = [text(at, size) for _ in range(100)]
+            assert not any(map(pd_.pattern_spans, (t for t, _ in made)))
+            found = pd_.tagged_spans([t for t, _ in made], tagger)
+            whole = sum(any(t[a:b] == address for a, _, b in spans) for (t, address), spans in zip(made, found))
+            assert whole >= 85, (at, size, whole)
+    assert pd_.tagged_spans(["lorem ipsum at dolor (sit amet)"], tagger) == [[]]
+
+
 def test_document_counts(spark, small):
     rows = {r.doc_id: r for r in pd_.document_personal_data(spark, small).collect()}
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
