@@ -39,6 +39,9 @@ SEGMENTS = (SEG_HIGH_VALUE, SEG_AT_RISK, SEG_POTENTIAL, SEG_REGULAR)
 NO_PRODUCT_NAME = "未提供商品名称"
 NO_CATEGORY = "未提供品类"
 
+# Month label of undated orders in tables of subtotals ("no date given").
+NO_DATE = "未标注日期"
+
 # Label of the remainder group of a compacted breakdown ("other").
 OTHER = "其他"
 

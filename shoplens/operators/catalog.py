@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.metrics import money_out, money_out_sql, ratio, ratio_sql
-from ..functions.parsing import plain_decimal, plain_decimal_sql
+from ..functions.parsing import plain_decimal, plain_decimal_sql, product_key, product_key_sql
 from ..session import checkpoint
 from .cleaning import cleaned_detail_cte
 from .sales import dsum, with_total
@@ -39,14 +39,6 @@ def catalog_ingest(raw: DataFrame) -> DataFrame:
     return _keep_last(typed_listings(raw), "product_id").select(*CATALOG_OUT)
 
 
-def merge_catalog(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw listings into the current table; a larger line_no wins.
-
-    The merge is idempotent and order-free, so replaying a batch is harmless.
-    """
-    return _keep_last(current.select(*CATALOG_OUT).unionByName(typed_listings(batch)), "product_id")
-
-
 def _sku_sales(valid: DataFrame) -> DataFrame:
     return valid.groupBy("product_id").agg(dsum("amount").alias("_gmv"), F.count("order_id").alias("_orders"))
 
@@ -94,6 +86,27 @@ def sku_gaps(valid: DataFrame, catalog_raw: DataFrame) -> DataFrame:
         F.when(F.col("_listed"), F.lit("unsold")).otherwise(F.lit("unregistered")).alias("gap"), "product_id")
 
 
+def sku_recovery(cleaned: DataFrame, catalog_raw: DataFrame, shares: int = 32) -> DataFrame:
+    """Cleaned orders without a product id, and the catalog product that their product name points to.
+
+    Names match as in ``product_sales``, without regard to case and white space.
+    ``found_product_id`` is null unless exactly one product has the name;
+    ``candidates`` tells how many have it. Orders of one name are dealt into
+    ``shares``, and each share meets its own copy of the catalog's names, so a
+    very common name does not load one task.
+    """
+    lost = cleaned.filter(F.col("product_id") == config.UNKNOWN).select(
+        "line_no", "order_id", "product_name", F.pmod("line_no", F.lit(shares)).alias("_share"),
+        F.when(F.col("product_name") != config.UNKNOWN, product_key("product_name")).alias("_key"))
+    named = catalog_ingest(catalog_raw).filter(F.col("product_name").isNotNull())
+    names = named.groupBy(product_key("product_name").alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("product_id").alias("_found")).withColumn(
+        "_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    return lost.join(names, ["_key", "_share"], "left").select(
+        "line_no", "order_id", "product_name", F.coalesce("_n", F.lit(0)).cast("long").alias("candidates"),
+        F.when(F.col("_n") == 1, F.col("_found")).alias("found_product_id"))
+
+
 # --- Reference SQL (DuckDB) ----------------------------------------------------------
 
 CATALOG_CTE = f"""
@@ -126,3 +139,12 @@ SKU_GAPS_SQL = f"""{_SETS_CTE}
 SELECT 'unsold' AS gap, product_id FROM (SELECT product_id FROM on_sale EXCEPT SELECT product_id FROM sold)
 UNION ALL
 SELECT 'unregistered' AS gap, product_id FROM (SELECT product_id FROM sold EXCEPT SELECT product_id FROM on_sale)"""
+
+SKU_RECOVERY_SQL = f"""WITH {cleaned_detail_cte()},{CATALOG_CTE},
+names AS (
+  SELECT {product_key_sql('product_name')} AS key, count(DISTINCT product_id) AS n, min(product_id) AS found
+  FROM catalog WHERE product_name IS NOT NULL GROUP BY 1
+)
+SELECT line_no, order_id, product_name, coalesce(n, 0) AS candidates, CASE WHEN n = 1 THEN found END AS found_product_id
+FROM cleaned LEFT JOIN names ON key = {product_key_sql('product_name')} AND product_name <> '{config.UNKNOWN}'
+WHERE product_id = '{config.UNKNOWN}'"""

@@ -31,7 +31,7 @@ CLEAN_COLUMNS = (
 _FILLED = ("channel", "product_id", "product_name", "user_id", "province", "category", "carrier")
 
 
-def keep_first(df: DataFrame, key: str, order: str = "line_no") -> DataFrame:
+def keep_first(df: DataFrame, key: str | list[str], order: str = "line_no") -> DataFrame:
     """One row per key (nulls form one group): the row with the smallest ``order``."""
     w = Window.partitionBy(key).orderBy(F.col(order).asc())
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
@@ -208,6 +208,11 @@ valid AS (SELECT * FROM cleaned WHERE is_valid AND amount IS NOT NULL)"""
 
 CLEAN_DETAIL_ORDERS_SQL = f"WITH {cleaned_detail_cte()} SELECT * FROM cleaned"
 
+# Empty text and null are the same once written as CSV.
+CLEANED_ORDERS_CSV_SQL = f"""WITH {cleaned_detail_cte()}
+SELECT order_id, line_no, raw_date, CAST(order_ts AS DATE) AS order_day, * EXCLUDE (order_id, line_no, raw_date, order_ts)
+FROM (SELECT * REPLACE ({', '.join(f"nullif({c}, '') AS {c}" for c in ('order_id', 'raw_date', *_FILLED, 'status', 'refund_reason'))}) FROM cleaned)"""
+
 VALID_ORDERS_SQL = f"WITH {cleaned_detail_cte()} SELECT * FROM valid"
 
 

@@ -25,7 +25,7 @@ from . import jobs
 def _columns(spark: SparkSession, path: str) -> list[str]:
     if path.lower().rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).columns
-    header = next((header for _, header in files.file_headers(spark, path).values()), "")
+    header = next((form.header for form in files.file_forms(spark, path).values()), "")
     names = [h.strip() for h in header.split(files.pick_delimiter(header))]
     detail = [files.DETAIL_HEADERS.get(files.strip_header(n), files.strip_header(n)) for n in names]
     exported = list(files.map_headers(names, files.EXPORT_ALIASES).values())
@@ -76,7 +76,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     r.add_argument("--catalog")
     r.add_argument("--traffic")
     r.add_argument("--profile", choices=("auto", "detail", "export", "lines"), default="auto")
-    r.add_argument("--multi-line", action="store_true", help="quoted CSV cells may hold line breaks")
+    r.add_argument("--multi-line", action="store_true", default=None,
+                   help="read every CSV file whole, without first looking for quoted line breaks")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("shoplens").getOrCreate()
     try:

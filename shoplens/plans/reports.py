@@ -10,13 +10,15 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import (
-    catalog, checks, cleaning, customers, exports, fulfilment, insights, lines, sales, slicing, traffic,
+    affinity, catalog, checks, cleaning, cube, customers, exports, fulfilment, insights, lines, periods, revisions, sales,
+    slicing, traffic,
 )
 from ..session import checkpoint, checkpoint_dir
 from ..sources import tables
-from ..sources.sinks import write_table
+from ..sources.sinks import read_csv, write_csv, write_table
 
 
 def detail_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,3 +477,42 @@ def lines_acquisition(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_channel_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return lines.lines_channel_traffic(upload_lines(spark, folder), _traffic(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube.sales_cube(_valid(spark, folder))
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.product_affinity(upload_lines(spark, folder))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.month_close_restatement(tables.read_order_rows(spark, folder))
+
+
+def trailing_week_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.trailing_week_sales(_valid(spark, folder))
+
+
+def order_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.order_revisions(tables.read_order_rows(spark, folder))
+
+
+def sku_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sku_recovery(detail_orders(spark, folder), tables.read_product_catalog(spark, folder))
+
+
+def order_issue_register(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.order_issue_register(tables.read_order_rows(spark, folder))
+
+
+def cleaned_orders_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned orders as CSV for spreadsheets and other tools, and return what the files hold.
+
+    ``order_day`` stands in place of the order time; everything else reads back unchanged.
+    """
+    cleaned = detail_orders(spark, folder)
+    rows = cleaned.select(*(F.to_date(c).alias("order_day") if c == "order_ts" else c for c in cleaned.columns))
+    path = output or f"{checkpoint_dir(spark).rstrip('/')}/orders-csv-{uuid.uuid4().hex[:12]}"
+    return read_csv(spark, write_csv(rows, path), rows.schema)

@@ -1,16 +1,18 @@
 """Delimited files as the shop's exports deliver them.
 
-* Detail orders: UTF-8 CSV (an optional byte-order mark is stripped) or Parquet.
+* Detail orders: CSV in UTF-8, else GB18030 (an optional byte-order mark is stripped), or Parquet.
 * Platform exports: UTF-8, else GB18030, decided per file from the bytes;
   headers are matched after stripping the byte-order mark and outer spaces.
 * Uploaded lines: UTF-8, else GB18030; comma, tab or semicolon picked from
   the header line; headers matched loosely (case, spaces, ``_``, ``-``,
   parentheses and colons are ignored).
 
-* Catalog and traffic: UTF-8 CSV with Chinese or English headers, or Parquet.
+* Catalog and traffic: CSV with Chinese or English headers, or Parquet.
 
-Cells in quotes may hold line breaks if the readers are told so (``multi_line``);
-Spark then reads each file in one task, so large inputs should come in many files.
+Cells in quotes may hold line breaks. A line with an odd number of quotes shows
+such a break, and its file is then read whole, in one task; all other files are
+split. Finding out costs one more pass over the text, which callers save by
+setting ``multi_line`` themselves. Large inputs should come in many files.
 
 Every cell is read as text. Files without a ``line_no`` column get one from
 their position in the input (file, then byte offset, then row within the
@@ -22,6 +24,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,26 +136,35 @@ def map_headers(columns: Iterable[str], aliases: Mapping[str, tuple[str, ...]],
     return mapped
 
 
-def file_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, str]]:
-    """Per input file: its encoding and header line.
+class FileForm(NamedTuple):
+    """How one delimited file is written: its encoding, its header line, and whether quoted cells hold line breaks."""
+
+    encoding: str
+    header: str
+    breaks: bool
+
+
+def file_forms(spark: SparkSession, path: str) -> dict[str, FileForm]:
+    """The form of each input file.
 
     The encoding is 'UTF-8' when every line is valid UTF-8, else 'GB18030'. Each file is
     reduced to one row, and only those rows reach the driver.
     """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.is_valid_utf8("value").alias("valid"), "value",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+        (quotes % 2 == 1).alias("open"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
     rows = lines.groupBy("file").agg(
-        F.bool_and("valid").alias("valid"), F.min_by(F.col("value").cast("binary"), "place").alias("header")).collect()
+        F.bool_and("valid").alias("valid"), F.min_by(F.col("value").cast("binary"), "place").alias("header"),
+        F.bool_or("open").alias("breaks")).collect()
     found = {}
     for row in sorted(rows):
         encoding = "UTF-8" if row.valid else "GB18030"
-        found[row.file] = encoding, bytes(row.header).decode(encoding, errors="replace").lstrip("\ufeff")
+        found[row.file] = FileForm(encoding, bytes(row.header).decode(encoding, errors="replace").lstrip("\ufeff"), row.breaks)
     return found
 
 
-def _read_csv(spark: SparkSession, files: list[str], encoding: str, sep: str = ",",
-              multi_line: bool = False) -> DataFrame:
+def _read_csv(spark: SparkSession, files: list[str], encoding: str, sep: str, multi_line: bool) -> DataFrame:
     if encoding.upper() != "UTF-8":
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     return _placed(spark.read.option("header", True).option("encoding", encoding).option("sep", sep)
@@ -173,23 +185,24 @@ def _with_line_no(df: DataFrame) -> DataFrame:
     return ranked.withColumn("line_no", F.col("_pos") - 1).drop("_file", "_block", "_row", "_pos")
 
 
-def _read_encoded(spark: SparkSession, path: str, sep: str | None = None, multi_line: bool = False) -> DataFrame:
-    groups: dict[tuple[str, str], list[str]] = {}
-    for file, (encoding, header) in file_headers(spark, path).items():
-        groups.setdefault((encoding, sep or pick_delimiter(header)), []).append(file)
+def _read_encoded(spark: SparkSession, path: str, sep: str | None = None, multi_line: bool | None = None) -> DataFrame:
+    groups: dict[tuple[str, str, bool], list[str]] = {}
+    for file, form in file_forms(spark, path).items():
+        whole = form.breaks if multi_line is None else multi_line
+        groups.setdefault((form.encoding, sep or pick_delimiter(form.header), whole), []).append(file)
     if not groups:
         raise ValueError(f"no input files at {path}")
-    frames = [_read_csv(spark, files, *form, multi_line) for form, files in groups.items()]
+    frames = [_read_csv(spark, files, *form) for form, files in groups.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_orders_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_orders_file(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Detail order rows from CSV or Parquet; Chinese headers are renamed."""
     lower = path.lower().rstrip("/")
     if lower.endswith(".parquet"):
         df = _placed(spark.read.parquet(path))
     elif lower.endswith(".csv"):
-        df = _read_csv(spark, [path], "UTF-8", multi_line=multi_line)
+        df = _read_encoded(spark, path, ",", multi_line)
     else:
         raise ValueError(f"unsupported input type: {path} (expected .csv or .parquet)")
     renamed = df.select(*[F.col(f"`{c}`").alias(DETAIL_HEADERS.get(strip_header(c), strip_header(c)))
@@ -198,7 +211,7 @@ def read_orders_file(spark: SparkSession, path: str, multi_line: bool = False) -
     return _with_line_no(renamed)
 
 
-def read_export_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_export_file(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """An order-level platform export in UTF-8 or GB18030 with its header aliases."""
     df = _read_encoded(spark, path, ",", multi_line)
     mapping = map_headers([c for c in df.columns if not c.startswith("_")], EXPORT_ALIASES)
@@ -209,7 +222,7 @@ def read_export_file(spark: SparkSession, path: str, multi_line: bool = False) -
     return _with_line_no(df.select(*keep, "_file", "_block", "_row"))
 
 
-def read_upload_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_upload_file(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Uploaded order lines: encoding and delimiter detected, headers matched loosely.
 
     Fails without an order id, or without an amount or a price and a quantity.
@@ -227,19 +240,19 @@ def read_upload_file(spark: SparkSession, path: str, multi_line: bool = False) -
 
 
 def _read_companion(spark: SparkSession, path: str, headers: Mapping[str, str], required: Iterable[str],
-                    multi_line: bool) -> DataFrame:
+                    multi_line: bool | None) -> DataFrame:
     if path.lower().rstrip("/").endswith(".parquet"):
         return require_columns(_placed(spark.read.parquet(path)), required, path)
-    df = _read_csv(spark, [path], "UTF-8", multi_line=multi_line)
+    df = _read_encoded(spark, path, ",", multi_line)
     names = {c: headers.get(strip_header(c), strip_header(c)) for c in df.columns}
     return require_columns(df.withColumnsRenamed(names), required, path)
 
 
-def read_catalog_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_catalog_file(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """A product catalog; fails without one of its columns."""
     return _with_line_no(_read_companion(spark, path, CATALOG_HEADERS, config.CATALOG_COLUMNS, multi_line))
 
 
-def read_traffic_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_traffic_file(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Daily channel traffic; fails without one of its columns."""
     return _read_companion(spark, path, TRAFFIC_HEADERS, config.TRAFFIC_COLUMNS, multi_line).select(*config.TRAFFIC_COLUMNS)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
 from shoplens.plans.jobs import route_columns
-from shoplens.sources import files
+from shoplens.plans.folder import run_folder
+from shoplens.sources import files, sinks
 from shoplens.sources.tables import MissingColumnsError
 
 DETAIL_HEADER = "订单号,日期,渠道,商品ID,商品名称,单价,数量,金额,用户ID,收货省份,订单状态"
@@ -107,8 +110,46 @@ def test_command_line_routes_and_reports_failures(spark, scratch):
 
 def test_quoted_line_breaks(spark, scratch):
     text = DETAIL_HEADER + '\nO1,2024-01-01,天猫,P1,"甲\n乙",10,1,10,U1,浙江,已完成\nO2,2024-01-02,天猫,P1,甲,10,1,10,U1,浙江,已完成\n'
-    df = files.read_orders_file(spark, _write(os.path.join(scratch, "breaks.csv"), text), multi_line=True)
-    assert sorted((r.line_no, r.product_name) for r in df.collect()) == [(0, "甲\n乙"), (1, "甲")]
+    path = _write(os.path.join(scratch, "breaks.csv"), text)
+    for known in (None, True):  # found in the text, or known to the caller
+        df = files.read_orders_file(spark, path, multi_line=known)
+        assert sorted((r.line_no, r.product_name) for r in df.collect()) == [(0, "甲\n乙"), (1, "甲")]
+
+
+def test_only_files_with_quoted_breaks_are_read_whole(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "a.csv"), '订单号,渠道,金额\nA,"x\ny",1\n')
+    _write(os.path.join(folder, "b.csv"), '订单号,渠道,金额\nB,"say ""hi""",2\n')
+    assert sorted(form.breaks for form in files.file_forms(spark, folder).values()) == [False, True]
+    got = {(r.order_id, r.channel) for r in files.read_upload_file(spark, folder).collect()}
+    assert got == {("A", "x\ny"), ("B", 'say "hi"')}
+
+
+def test_written_csv_reads_back_unchanged(spark, scratch):
+    # Made-up texts that CSV writers and readers are known to change.
+    texts = ["a,b", 'q"q', '"', '""', "back\\slash", "\\", '\\"', "l\nb", "l\r\nb", "\r", " lead", "trail ", "  ", "\t", "007",
+             "NA", "null", "#c", "\u3000x\u3000", "\ufeffx", "é\u0085x", '"\n"', "x\\", None, ""]
+    when = dt.datetime(2024, 2, 29, 1, 2, 3)
+    df = spark.createDataFrame([(t, i, Decimal("1.5000"), when, when.date(), True) for i, t in enumerate(texts)],
+                               "t string, i long, d decimal(18,4), at timestamp_ntz, day date, ok boolean")
+    path = sinks.write_csv(df, os.path.join(scratch, "csv"), rows_per_file=4)
+    got = {r.i: tuple(r) for r in sinks.read_csv(spark, path, df.schema).collect()}
+    assert got == {i: (t or None, i, Decimal("1.5000"), when, when.date(), True) for i, t in enumerate(texts)}
+    parts = [open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(parts) > 4 and all(p.startswith(b"\xef\xbb\xbft,i,d,at,day,ok\n") for p in parts)
+
+
+def test_folder_of_files(spark, scratch):
+    drop, output = os.path.join(scratch, "drop"), os.path.join(scratch, "tables")
+    os.makedirs(drop)
+    _write(os.path.join(drop, "may.csv"), DETAIL_HEADER + ',extra\nO1,2024-01-01,天猫,P1,"甲\n乙",10,1,10,U1,浙江,已完成,\n,,,,,,,,,,,\n')
+    _write(os.path.join(drop, "t.csv"), "渠道,日期,曝光数\nA,2024-01-01,9\n")
+    _write(os.path.join(drop, "goods.csv"), "商品ID,商品名称,品类,品牌,单价,在售状态\n")
+    got = {r.file: tuple(r)[1:] for r in run_folder(spark, drop, output).collect()}
+    assert got == {"may.csv": (True, [], 2, 10.0), "goods.csv": (True, [], 0, 0.0),
+                   "t.csv": (False, ["下单数", "加购数", "访客数"], None, None)}
+    assert spark.read.parquet(f"{output}/may").count() == 2 and not os.path.exists(f"{output}/t")
 
 
 def test_each_upload_file_has_its_own_delimiter(spark, scratch):

@@ -47,7 +47,7 @@ def test_five_orders_kpis(five):
 
 def test_five_orders_optional_columns_are_null(five):
     row = five.filter(F.col("order_id") == "O0001").first()
-    assert row.category == config.UNKNOWN or row.category is None
+    assert row.category == config.UNKNOWN
     assert row.shipped_ts is None and row.refund_reason is None
     assert five.filter(F.col("channel") == config.UNKNOWN).count() == 1
 
