@@ -5,9 +5,9 @@ is known by its place and the digest of its role and text, and the exclusive or
 of the first d turns names their node at depth d, so no text is shuffled.
 
 Subtrees are summed without walking the tree level by level. Each node gives an
-enter and an exit arc, and each arc knows the next one of the tour. Pointer
-jumping finds every arc's distance from the end in log2(arcs) joins of equal size.
-Running sums over the arcs in that order then give a subtree's sum as the
+enter and an exit arc, and each arc knows the next one of the tour. Ranking this
+list finds every arc's distance from the end: tasks follow it through their own
+range of arcs, and pointer jumping joins the pieces. Running sums over the arcs in that order then give a subtree's sum as the
 difference between its exit and its enter arc.
 
 No step gathers a conversation, a node's members or its children in one task:
@@ -24,6 +24,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from ..session import checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows of one block of a running total; the blocks themselves are totalled in one task.
 BLOCK = 1 << 16
+#: Arcs that one task follows at once.
+RANGE = 1 << 20
 
 
 def running(rows: DataFrame, place: str, columns: list[str], total: Callable = F.sum,
@@ -69,15 +72,41 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
         "conv_id", "depth", "words", *node, *parent, "ends")
 
 
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the tour leaves the arcs of this task (``out``), and after how many steps, for each of them."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    rows = pa.Table.from_batches(held).sort_by("arc")
+    arc, ahead = rows["arc"].to_numpy(), rows["next"].fill_null(-1).to_numpy()
+    place = np.minimum(np.searchsorted(arc, ahead), len(arc) - 1)
+    inside = arc[place] == ahead
+    to, steps = np.where(inside, place, np.arange(len(arc))), inside.astype(np.int64)
+    while (to != to[to]).any():
+        steps, to = steps + steps[to], to[to]
+    out = ahead[to]
+    yield pa.RecordBatch.from_arrays([pa.array(arc), pa.array(out, mask=out < 0), pa.array(steps)], ["arc", "out", "steps"])
+
+
 def distance_from_end(arcs: DataFrame, count: int) -> DataFrame:
-    """``arc`` and ``steps`` to the last of ``count`` arcs, each of which names the ``next`` one (null: the last)."""
-    ranked = arcs.select("arc", "next", F.when(F.col("next").isNull(), 0).otherwise(1).cast("long").alias("steps")).checkpoint()
-    for _ in range((count - 1).bit_length()):
+    """``arc`` and ``steps`` to the last of ``count`` arcs, each of which names the ``next`` one (null: the last).
+
+    Arcs of neighbouring conversations (``conv_id``) mostly follow each other. So each task first follows its own range of
+    them, and only the arcs where the tour enters another range are ranked by pointer jumping.
+    """
+    partitions = max(int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // RANGE + 1)
+    local = arcs.repartitionByRange(partitions, "conv_id", "arc").select("arc", "next").mapInArrow(
+        _follow, "arc long, out long, steps long").checkpoint()
+    entered = local.filter("out is not null").select(F.col("out").alias("arc")).distinct()
+    crossing = F.col("out").isNotNull().cast("long")
+    ranked = local.join(entered, "arc", "left_semi").select("arc", F.col("out").alias("next"), (F.col("steps") + crossing).alias("steps")).checkpoint()
+    for _ in range(max(ranked.count() - 1, 0).bit_length()):
         ahead = ranked.select(F.col("arc").alias("next"), F.col("next").alias("further"), F.col("steps").alias("more"))
         jumped = ranked.filter("next is not null").join(ahead, "next").select(
             "arc", F.col("further").alias("next"), (F.col("steps") + F.col("more")).alias("steps"))
         ranked = ranked.filter("next is null").unionByName(jumped).checkpoint()
-    return ranked.select("arc", "steps")
+    rest = ranked.select(F.col("arc").alias("out"), F.col("steps").alias("rest"))
+    return local.join(rest, "out", "left").select("arc", (F.col("steps") + F.coalesce(F.col("rest") + 1, F.lit(0))).alias("steps"))
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -114,9 +143,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     enter, leave = F.col("id") * 2, F.col("id") * 2 + 1
     lasts = tree.filter("last is not null").select(F.col("last").alias("id"), leave.alias("above"))
     after = F.when(F.col("depth") > 0, F.coalesce("above", enter + 2))
-    arcs = tree.join(lasts, "id", "left").select(F.explode(F.array(
+    arcs = tree.join(lasts, "id", "left").select("conv_id", F.explode(F.array(
         F.struct(enter.alias("arc"), F.coalesce(F.col("first") * 2, leave).alias("next")),
-        F.struct(leave.alias("arc"), after.alias("next")))).alias("arc")).select("arc.*")
+        F.struct(leave.alias("arc"), after.alias("next")))).alias("arc")).select("conv_id", "arc.*")
     count = 2 * tree.count()
     saved = (F.col("n_convs") - 1) * F.col("words")
     entering = F.col("arc") % 2 == 0
