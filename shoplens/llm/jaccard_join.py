@@ -29,7 +29,7 @@ from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from .batches import map_texts
 from .near_duplicates import components, shingle_set
-from .set_pairs import common_tokens, needed, pairs_across, prefixes, reaches
+from .set_pairs import common_tokens, needed, pairs_across, pairs_with_hubs, prefixes, reaches
 
 
 def _digest(words: int, percent: int):
@@ -79,11 +79,7 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         return pairs.join(a, "a").join(b, "b").filter(
             reaches(both, F.size("a_set"), F.size("b_set"), percent)).select("a", "b").checkpoint()
 
-    # The more tokens from the first common one on, the fewer are the set's own.
-    hubs = starts.groupBy("token").agg(F.max(F.struct((F.col("rest") / F.col("size")).alias("share"), "id", "size", "rest")).alias("hub"))
-    near = starts.join(hubs, "token").filter((F.col("id") != F.col("hub.id")) & reaches(
-        F.least("rest", "hub.rest"), F.col("size"), F.col("hub.size"), percent))
-    links = confirmed(near.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
+    links = confirmed(pairs_with_hubs(starts, percent))
     labels = components(links)
     placed = starts.join(labels.select("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     found = confirmed(pairs_across(placed, percent))

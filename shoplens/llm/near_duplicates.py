@@ -8,12 +8,12 @@ of coordinates put similar sets into common buckets with a probability of over
 0.9999 at the threshold.
 
 A bucket may hold a large part of a corpus, so its members are not compared in
-all pairs. They are compared with one hub, first a member chosen by a hash, then
-the one with most confirmed links. The members of buckets that still hold several
-components meet in a prefix-filtered join: with shingles ordered by rarity, two
-similar sets must share one of their rarest, early enough for the rest to reach
-the threshold. It finds every link that is left, and a copy with many words of its
-own meets nobody. Each link is confirmed on the full sets.
+all pairs but with one hub, chosen by a hash. The members of buckets that then
+still hold several components are compared with the text nearest to the common
+one of their group, and what is left meets through its rarest shingles
+(``set_pairs``), which finds every link that remains. Members of one component do
+not meet there, and neither does a copy with many words of its own. Each link is
+confirmed on the full sets.
 
 Texts that are null or without words have an empty set and are linked with
 nothing. Ties go to the smallest key.
@@ -30,6 +30,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from .batches import map_texts
+from .set_pairs import common_tokens, pairs_across, pairs_with_hubs, prefixes
 
 BANDS, ROWS = 28, 5
 
@@ -116,24 +117,6 @@ def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     return labels
 
 
-def _across_components(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of members in different components that can reach ``percent``."""
-    tokens = members.select("id", F.explode("shingles").alias("shingle"))
-    known = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    ordered = tokens.join(known, "shingle").groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered")).join(
-        members.select("id", F.col("n_shingles").alias("size"), "component"), "id")
-    prefix = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
-    early = ordered.select("id", "size", "component", F.posexplode(F.slice("ordered", F.lit(1), prefix))).filter(
-        "col.n > 1").select(F.col("col.shingle").alias("shingle"), "id", "size", "component",
-                            (F.col("size") - F.col("pos")).alias("rest")).checkpoint()
-    other = early.toDF("shingle", "id_b", "size_b", "component_b", "rest_b")
-    return early.join(other, "shingle").filter(
-        (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
-        & (F.least("rest", "rest_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent)).select(
-        F.col("id").alias("a"), F.col("id_b").alias("b"))
-
-
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` (smallest key of the group) and ``kept`` for every row.
@@ -168,22 +151,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     pair = F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")
     links = confirmed(buckets.filter((F.col("id") != F.col("hub.id")) & alike).select(*pair))
 
-    def placed(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Members with their component and links, and the hubs of buckets with several components."""
-        members = buckets.select("id", "band", "n_shingles").join(labels, "id", "left").withColumns(
-            {"component": F.coalesce("component", "id"), "links": F.coalesce("links", F.lit(0))})
-        return members, members.groupBy("band").agg(
-            F.max(F.struct("links", "id", "n_shingles", "component")).alias("hub"),
-            F.min("component").alias("low"), F.max("component").alias("high")).filter(
-            "low < high").select("band", "hub")
-
-    members, hubs = placed(components(links, rounds=1))
-    links = links.unionByName(confirmed(members.join(hubs, "band").filter(
-        (F.col("component") != F.col("hub.component")) & alike).select(*pair)))
-    labels = components(links, rounds=1)
-    members, hubs = placed(labels)
-    apart = members.join(hubs, "band", "left_semi").select("id", "n_shingles", "component").distinct().checkpoint()
-    found = confirmed(_across_components(apart.join(sets, "id"), percent))
+    # One round of labels is enough to find the buckets that hold texts of one component only.
+    labels = components(links, rounds=1).select("id", "component")
+    members = buckets.select("id", "band").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    apart = members.join(open_bands, "band", "left_semi").select("id").distinct()
+    starts = prefixes(common_tokens(sets.join(apart, "id", "left_semi")), percent).checkpoint()
+    links = links.unionByName(confirmed(pairs_with_hubs(starts, percent)))
+    # From here on labels are complete, so that texts which are linked already do not meet again.
+    labels = components(links)
+    found = confirmed(pairs_across(starts.join(labels.select("id", "component"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), percent))
     # The labels link each id with the smallest one known, which saves rounds.
     known = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
     labels = components(links.unionByName(found).unionByName(known))

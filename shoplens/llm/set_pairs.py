@@ -52,6 +52,17 @@ def prefixes(common: DataFrame, percent: int, extra: int = 1) -> DataFrame:
         "id", "size", F.col("col.token").alias("token"), F.col("col.n").alias("n"), (F.col("size") - F.col("own") - F.col("pos")).alias("rest"))
 
 
+def pairs_with_hubs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each set with the one that has the fewest tokens of its own, for every token of a prefix.
+
+    In a group of copies of one text that is the text itself or the copy nearest to it, so these few pairs link most of the group.
+    """
+    hubs = rows.groupBy("token").agg(F.max(F.struct((F.col("rest") / F.col("size")).alias("share"), "id", "size", "rest")).alias("hub"))
+    near = rows.join(hubs, "token").filter((F.col("id") != F.col("hub.id")) & reaches(
+        F.least("rest", "hub.rest"), F.col("size"), F.col("hub.size"), percent))
+    return near.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+
+
 def _contested(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Rows whose key several groups have, without sets that are too different from all others there."""
     held = rows.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shoplens.llm import set_pairs
+from shoplens.llm import jaccard_join, near_duplicates, set_pairs
 from shoplens.llm.jaccard_join import jaccard_groups
 
 from .test_near_duplicates import brute, made_texts
@@ -41,6 +41,30 @@ def test_frequent_tokens_and_long_sets(spark, monkeypatch):
     assert groups(spark, rows, words=3, percent=90) == brute(rows, 3, 90)
 
 
+@pytest.mark.parametrize("find, module", [(jaccard_join.jaccard_groups, jaccard_join), (near_duplicates.near_duplicates, near_duplicates)])
+def test_compared_pairs_grow_with_one_group_of_copies(spark, monkeypatch, find, module):
+    """All copies stem from one text. Comparing them with each other would take four times as many pairs for twice the copies."""
+    compared = []
+
+    def count(source):
+        def pairs(*args):
+            found = source(*args).checkpoint()
+            compared[-1] += found.count()
+            return found
+
+        return pairs
+
+    for name in ("pairs_with_hubs", "pairs_across"):
+        monkeypatch.setattr(module, name, count(getattr(set_pairs, name)))
+    for copies in (300, 600):
+        rng = random.Random(copies)
+        texts = [[f"w{i}" if rng.random() > share else f"x{rng.randrange(10**9)}" for i in range(150)]
+                 for share in (rng.random() * 0.06 for _ in range(copies))]
+        compared.append(0)
+        find(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert compared[1] < 2.6 * compared[0] + 20 and compared[1] < 20 * 600
+
+
 def test_empty_table_and_very_long_text(spark):
     assert groups(spark, []) == {}
     text = " ".join(f"w{i}" for i in range(200_000))
