@@ -29,7 +29,9 @@ from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from .batches import map_texts
 from .near_duplicates import components, shingle_set
-from .set_pairs import common_tokens, needed, pairs_across, pairs_with_hubs, prefixes, reaches
+from .set_pairs import common_tokens, needed, pairs_across, pairs_with_hubs, prefixes, reaches, shared
+
+BITS = 1 << 25
 
 
 def _digest(words: int, percent: int):
@@ -47,14 +49,27 @@ def _sets(words: int):
     return lambda texts: [pa.array([shingle_set(t, words).view(np.int64) for t in texts], pa.list_(pa.int64()))]
 
 
-def _with_partners(first: DataFrame, percent: int) -> DataFrame:
-    """Ids of sets of which enough tokens at the start occur in other sets."""
-    tokens = first.select("id", F.explode("start").alias("token"))
-    known = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token")
-    shared = tokens.join(known, "token").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
+def _with_partners(digests: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Ids of one set of each class, if enough tokens at its start occur in other classes."""
+    firsts = digests.select("id", "start").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    found = shared(firsts, "start").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
     size = F.col("n_shingles")
-    wanted = F.greatest(F.size("start") - (size - needed(size, percent)), F.lit(1))
-    return first.select("id", wanted.alias("wanted")).join(shared, "id").filter("shared >= wanted").select("id")
+    wanted = F.greatest(F.col("n_start") - (size - needed(size, percent)), F.lit(1))
+    return digests.select("id", "n_shingles", F.size("start").alias("n_start")).join(found, "id").filter(
+        F.col("found") >= wanted).select("id")
+
+
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the given ids.
+
+    Most other rows stay out of the shuffle, since their bit is missing in a map of ``BITS`` bits that every task gets.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    bits = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    likely = rows.withColumn("word", word).join(F.broadcast(bits), "word").filter(F.getbit("bits", bit) == 1)
+    return likely.select(rows.columns).join(ids, "id", "left_semi")
 
 
 def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -68,9 +83,8 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     digests = map_texts(rows, "id", "text", _digest(words, percent),
                         "n_shingles long, set_key binary, start array<long>").checkpoint()
     classes = digests.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
-    firsts = digests.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    candidates = _with_partners(firsts, percent).checkpoint()
-    sets = map_texts(rows.join(candidates, "id", "left_semi"), "id", "text", _sets(words), "shingles array<long>").checkpoint()
+    candidates = _with_partners(digests, classes, percent).checkpoint()
+    sets = map_texts(_only(rows, candidates), "id", "text", _sets(words), "shingles array<long>").checkpoint()
     starts = prefixes(common_tokens(sets), percent).checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:

@@ -33,11 +33,20 @@ def reaches(rest: Column, size: Column, other: Column, percent: int) -> Column:
     return rest * (100 + percent) >= (size + other) * percent
 
 
+def shared(sets: DataFrame, tokens: str) -> DataFrame:
+    """``id``, ``token`` and its number of sets, ``n``, for each token of the array ``tokens`` that several sets have.
+
+    The tokens are shuffled once, for their count and for the join with it. A set has each token once, so no token can have
+    more rows than there are sets.
+    """
+    dealt = sets.select("id", F.explode(tokens).alias("token")).repartition("token")
+    # Counting ids keeps both uses of the shuffled rows alike.
+    return dealt.join(dealt.groupBy("token").agg(F.count("id").alias("n")).filter("n > 1"), "token")
+
+
 def common_tokens(sets: DataFrame) -> DataFrame:
     """``id``, ``size`` and the tokens that another set has as well (``common``), the rarest first, with their number of sets."""
-    tokens = sets.select("id", F.explode("shingles").alias("token"))
-    known = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    common = tokens.join(known, "token").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("common"))
+    common = shared(sets, "shingles").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("common"))
     return common.join(sets.select("id", F.size("shingles").alias("size")), "id")
 
 
