@@ -34,33 +34,37 @@ from .set_pairs import common_tokens, needed, pairs_across, pairs_with_hubs, pre
 BITS = 1 << 25
 
 
-def _digest(words: int, percent: int):
+def _digest(words: int):
     def compute(texts: list[str]) -> list:
         sets = [shingle_set(t, words) for t in texts]
-        starts = [s[:(len(s) * (100 - percent) * 3 + 199) // 200 + 1].view(np.int64) for s in sets]
         return [pa.array(map(len, sets), pa.int64()),
-                pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array(starts, pa.list_(pa.int64()))]
+                pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())]
 
     return compute
 
 
-def _sets(words: int):
-    return lambda texts: [pa.array([shingle_set(t, words).view(np.int64) for t in texts], pa.list_(pa.int64()))]
+def _sets(words: int, start: int = 200):
+    """Each set's tokens in the order of their hashes, or those at its start: so many two-hundredths, rounded up, and one more."""
+    def compute(texts: list[str]) -> list:
+        sets = (shingle_set(t, words) for t in texts)
+        return [pa.array([s[:(len(s) * start + 199) // 200 + 1].view(np.int64) for s in sets], pa.list_(pa.int64()))]
+
+    return compute
 
 
-def _with_partners(digests: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _with_partners(rows: DataFrame, digests: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Ids of one set of each class, if enough tokens at its start occur in other classes."""
-    firsts = digests.select("id", "start").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    found = shared(firsts, "start").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
-    size = F.col("n_shingles")
-    wanted = F.greatest(F.col("n_start") - (size - needed(size, percent)), F.lit(1))
-    return digests.select("id", "n_shingles", F.size("start").alias("n_start")).join(found, "id").filter(
-        F.col("found") >= wanted).select("id")
+    start, size = 3 * (100 - percent), F.col("n_shingles")
+    starts = map_texts(rows, "id", "text", _sets(words, start), "start array<long>")
+    found = shared(starts.join(classes.select(F.col("first").alias("id")), "id", "left_semi"), "start").groupBy("id").agg(
+        F.count(F.lit(1)).alias("found"))
+    held = F.least(size, F.ceil(size * start / 200) + 1)
+    wanted = F.greatest(held - (size - needed(size, percent)), F.lit(1))
+    return digests.select("id", "n_shingles").join(found, "id").filter(F.col("found") >= wanted).select("id")
 
 
 def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows with one of the given ids.
+    """The rows with one of the given distinct ids.
 
     Most other rows stay out of the shuffle, since their bit is missing in a map of ``BITS`` bits that every task gets.
     """
@@ -69,7 +73,7 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     bits = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(
         F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     likely = rows.withColumn("word", word).join(F.broadcast(bits), "word").filter(F.getbit("bits", bit) == 1)
-    return likely.select(rows.columns).join(ids, "id", "left_semi")
+    return likely.select(rows.columns).join(ids, "id")  # Spark would move a semi-join before the map
 
 
 def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -80,15 +84,16 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    digests = map_texts(rows, "id", "text", _digest(words, percent),
-                        "n_shingles long, set_key binary, start array<long>").checkpoint()
+    digests = map_texts(rows, "id", "text", _digest(words), "n_shingles long, set_key binary").checkpoint()
     classes = digests.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
-    candidates = _with_partners(digests, classes, percent).checkpoint()
+    candidates = _with_partners(rows, digests, classes, words, percent).checkpoint()
     sets = map_texts(_only(rows, candidates), "id", "text", _sets(words), "shingles array<long>").checkpoint()
     starts = prefixes(common_tokens(sets), percent).checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+        pairs = pairs.checkpoint()
+        compared = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        a, b = (compared.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
         both = F.size(F.array_intersect("a_set", "b_set"))
         return pairs.join(a, "a").join(b, "b").filter(
             reaches(both, F.size("a_set"), F.size("b_set"), percent)).select("a", "b").checkpoint()

@@ -46,7 +46,7 @@ def shared(sets: DataFrame, tokens: str) -> DataFrame:
 
 def common_tokens(sets: DataFrame) -> DataFrame:
     """``id``, ``size`` and the tokens that another set has as well (``common``), the rarest first, with their number of sets."""
-    common = shared(sets, "shingles").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("common"))
+    common = shared(sets, "shingles").repartition("id").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("common"))
     return common.join(sets.select("id", F.size("shingles").alias("size")), "id")
 
 
