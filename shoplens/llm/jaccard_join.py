@@ -3,8 +3,8 @@
 Texts with equal shingle sets form a class, and one member stands for it. Most
 sets can have no partner, which a cheap test shows first: in any fixed order of
 tokens, similar sets share a known number of those at the start. Here the start
-is half as long again as the usual prefix, in the order of hashes, and a set with
-too few tokens there that any other set has drops out.
+is twice as long as the usual prefix, in the order of hashes, and a set drops out
+if other sets have less than half of the tokens there.
 
 The sets that stay order their tokens by rarity. Within each token of a prefix
 all sets are compared with the one that has the fewest tokens of its own, which
@@ -54,7 +54,7 @@ def _sets(words: int, start: int = 200):
 
 def _with_partners(rows: DataFrame, digests: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Ids of one set of each class, if enough tokens at its start occur in other classes."""
-    start, size = 3 * (100 - percent), F.col("n_shingles")
+    start, size = 4 * (100 - percent), F.col("n_shingles")
     starts = map_texts(rows, "id", "text", _sets(words, start), "start array<long>")
     found = shared(starts.join(classes.select(F.col("first").alias("id")), "id", "left_semi"), "start").groupBy("id").agg(
         F.count(F.lit(1)).alias("found"))

@@ -36,7 +36,7 @@ REACH = 64  # characters before and after a spelt-out @ that its address may tak
 SHORTEST = 7  # characters of a span that the tagger may add
 
 _domain = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+").match
-_local = re.compile(r"[A-Za-z0-9._%+-]*").match
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Taking a digit run whole, with or without the rest, keeps long runs linear.
 _ip = re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
@@ -61,7 +61,9 @@ def _emails(text: str) -> Iterator[Span]:
     end, at = 0, text.find("@")
     while at >= 0:
         if found := _domain(text, at):
-            start = at - len(_local(text[end:at][::-1])[0])
+            start = at
+            while start > end and text[start - 1] in _LOCAL:
+                start -= 1
             if start < at:
                 end = found.end()
                 yield start, 0, end

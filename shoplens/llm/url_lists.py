@@ -6,7 +6,8 @@ entries that can cover its URL: its host, every parent domain, and its host with
 every leading part of the path. An entry counts if its interval holds the fetch date.
 
 An entry names a host (``example.com``, which covers its subdomains) or a host with a
-path (``example.com/ads``). Case, scheme, port and a trailing slash do not matter. Of
+path (``example.com/ads``). Case, scheme, port and a trailing slash do not matter, and
+an IP address counts only as a whole. Of
 several events of an entry on one day a removal counts last. Captures without a URL,
 host or fetch date match nothing; events without an entry or date are ignored.
 """
@@ -17,27 +18,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _parts(url: Column) -> tuple[Column, Column]:
+    """The labels of a URL's host and the steps of its path; an IP address is one label."""
+    rest = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    host = F.lower(F.regexp_extract(rest, r"^(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1))
+    path = F.lower(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
+    labels = F.when(host.rlike(r"^\[|^[0-9]+(\.[0-9]+){3}$"), F.array(host)).otherwise(F.split(host, r"\."))
+    return tuple(F.filter(parts, lambda x: x != "") for parts in (labels, F.split(path, "/")))
+
+
 def url_keys(url: Column) -> Column:
     """All entries that would cover a URL; an empty array if it has no host."""
-    rest = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    host = F.lower(F.regexp_extract(rest, r"^(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    path = F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
-    labels = F.filter(F.split(host, r"\."), lambda x: x != "")
-    steps = F.filter(F.split(path, "/"), lambda x: x != "")
+    labels, steps = _parts(url)
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     paths = F.transform(steps, lambda _, i: F.concat_ws(
-        "/", F.array_join(labels, "."), F.lower(F.array_join(F.slice(steps, F.lit(1), i + 1), "/"))))
+        "/", F.array_join(labels, "."), F.array_join(F.slice(steps, F.lit(1), i + 1), "/")))
     return F.when(F.size(labels) > 0, F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
 
+def entry_key(entry: Column) -> Column:
+    """An entry as ``url_keys`` writes it; null without a host."""
+    labels, steps = _parts(F.trim(entry))
+    return F.when(F.size(labels) > 0, F.array_join(F.concat(F.array(F.array_join(labels, ".")), steps), "/"))
+
+
 def validity(history: DataFrame) -> DataFrame:
     """``list``, ``entry``, ``valid_from`` and ``valid_to`` (exclusive; null while it still holds).
 
     ``history`` has ``list``, ``entry``, ``day`` and ``added`` (false for a removal).
     """
     rows = history.select(
-        "list", F.regexp_replace(F.lower(F.trim("entry")), r"^[a-z][a-z0-9+.-]*://|/+$", "").alias("entry"),
-        "day", "added").filter("entry <> '' and day is not null and added is not null")
+        "list", entry_key(F.col("entry")).alias("entry"), "day", "added").filter(
+        "entry is not null and day is not null and added is not null")
     events = rows.groupBy("list", "entry", "day").agg(F.min("added").alias("added"))
     later = F.lead("day").over(Window.partitionBy("list", "entry").orderBy("day"))
     return events.withColumn("valid_to", later).filter("added").select(

@@ -5,6 +5,7 @@ All addresses and numbers are made up.
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -105,3 +106,10 @@ def test_document_counts(spark, small):
         spans = plain(text)
         assert [rows[i][f"n_{k}"] for k in pd_.KINDS] == [sum(s[1] == k for s in spans) for k in range(4)]
         assert {f"{pd_.KINDS[k]}:{a}:{b}" for a, k, b in spans} <= set(rows[i].spans.split(","))
+
+
+def test_long_pages_of_mentions_take_linear_time():
+    started = time.perf_counter()
+    assert pd_.pattern_spans(" @user.name" * 180_000) == []
+    assert len(pd_.pattern_spans(" a@user.name" * 20_000)) == 20_000
+    assert time.perf_counter() - started < 5  # about half a second; comparing each mention with all text before it takes minutes

@@ -1,6 +1,8 @@
 """URL lists on literal rows; hosts and dates are made up."""
 
+import random
 from datetime import date
+from urllib.parse import urlsplit
 
 from shoplens.llm.url_lists import match_lists
 
@@ -25,3 +27,27 @@ def test_entries_count_only_while_listed(spark):
     assert got == {r[0]: (r[3], bool(r[3])) for r in rows}
     assert match_lists(captures.limit(0), history).collect() == []
     assert not match_lists(captures, history.limit(0)).filter("blocked").collect()
+
+
+def test_matches_equal_a_loop_over_all_entries(spark):
+    rng, day = random.Random(8), date(2024, 1, 1)
+    hosts = ["a.com", "b.a.com", "c.b.a.com", "1.2.3.4", "3.4", "com", "A.com"]
+    paths = ["", "/", "/ads", "/ads/x", "/Ads/x/y", "/adsx"]
+
+    def made():
+        return rng.choice(hosts) + rng.choice(["", ":8080"]) + rng.choice(paths)
+
+    def parts(text):
+        url = urlsplit("//" + text.lower())
+        return url.hostname, [s for s in url.path.split("/") if s]
+
+    def covers(entry, url):
+        (host, steps), (own, path) = parts(entry), parts(url)
+        below = own.endswith("." + host) and not own.replace(".", "").isdigit() and not steps
+        return (own == host or below) and path[:len(steps)] == steps
+
+    entries, urls = [made() for _ in range(12)], [made() for _ in range(60)]
+    history = spark.createDataFrame([(str(i), e, day, True) for i, e in enumerate(entries)], "list string, entry string, day date, added boolean")
+    captures = spark.createDataFrame([(i, "http://" + u, day) for i, u in enumerate(urls)], "page_id long, url string, fetched_on date")
+    got = {r.page_id: r.lists for r in match_lists(captures, history).collect()}
+    assert got == {i: sorted(str(j) for j, e in enumerate(entries) if covers(e, u)) for i, u in enumerate(urls)}
