@@ -26,8 +26,8 @@ def slices(batch: pa.RecordBatch, column: int = 1, limit: int = SLICE_BYTES) ->
 
 
 def map_texts(df: DataFrame, key: str, texts: str | list[str], compute: Callable[..., list],
-              schema: str) -> DataFrame:
-    """Apply ``compute`` to slices of the text columns and return the key with its results.
+              schema: str, limit: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``compute`` to slices of the text columns, of about ``limit`` bytes, and return the key with its results.
 
     ``compute`` gets one list of strings per text column (null becomes an empty
     text) and returns one column per field of ``schema``, a DDL list without the
@@ -41,7 +41,7 @@ def map_texts(df: DataFrame, key: str, texts: str | list[str], compute: Callable
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=limit):
                 results = compute(*(part.column(i + 1).to_pylist() for i in range(len(texts))))
                 arrays = [part.column(0), *(x if isinstance(x, pa.Array) else pa.array(x) for x in results)]
                 yield pa.RecordBatch.from_arrays(arrays, names)

@@ -206,7 +206,7 @@ def align(documents: DataFrame, a: ByteTokenizer, b: PieceTokenizer, key: str =
     """
     aligner = documents.sparkSession.sparkContext.broadcast(Aligner(a, b))
     return map_texts(documents, key, text, lambda texts: aligner.value.align(texts),
-                     "n_a long, n_b long, n_links long, groups string, pairs array<long>, times array<int>")
+                     "n_a long, n_b long, n_links long, groups string, pairs array<long>, times array<int>", limit=1 << 20)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
