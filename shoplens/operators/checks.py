@@ -74,9 +74,7 @@ def check_rows(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         | (~both & F.col("amount").isNotNull())
     )
     c = cleaned.agg(F.count(F.lit(1)).alias("cleaned"), F.count_if(wrong).alias("wrong"))
-    r = raw.agg(F.count(F.lit(1)).alias("raw"))
-    p = profile_raw_orders(raw).select("unique_orders")
-    row = c.crossJoin(r).crossJoin(p)
+    row = c.crossJoin(profile_raw_orders(raw).select(F.col("rows").alias("raw"), "unique_orders"))
     return _rows(row, [
         ("raw_rows_retained", F.col("raw") >= F.col("cleaned"), F.col("raw"), F.col("cleaned")),
         ("deduplication", F.col("cleaned") == F.col("unique_orders"), F.col("cleaned"), F.col("unique_orders")),
@@ -138,6 +136,15 @@ def check_balances(cleaned: DataFrame, catalog_raw: DataFrame | None) -> DataFra
     ])
 
 
+def all_checks(raw: DataFrame, cleaned: DataFrame, traffic_rows: DataFrame | None,
+               catalog_raw: DataFrame | None) -> DataFrame:
+    """Every validation row of a detail run; ``cleaned`` is read several times, so pass it saved."""
+    return (check_rollups(cleaned.filter(F.col("is_valid") & F.col("amount").isNotNull()))
+            .unionByName(check_rows(raw, cleaned))
+            .unionByName(check_funnels(cleaned, traffic_rows))
+            .unionByName(check_balances(cleaned, catalog_raw)))
+
+
 def validation_status(checks: DataFrame) -> DataFrame:
     row = checks.agg(
         F.count(F.lit(1)).alias("checks"),

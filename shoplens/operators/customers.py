@@ -19,7 +19,7 @@ from ..functions.metrics import floor_days, floor_days_sql, money_out, money_out
 from ..session import checkpoint
 from .cleaning import cleaned_detail_cte
 from .ranking import global_rank, tercile, tercile_sql
-from .sales import dsum, total_gmv, with_total, zero
+from .sales import dsum, with_total, zero
 
 
 def _known(valid: DataFrame) -> DataFrame:
@@ -28,8 +28,12 @@ def _known(valid: DataFrame) -> DataFrame:
 
 def customer_totals_exact(valid: DataFrame, orders: Column | None = None) -> DataFrame:
     """Per known user: orders, exact spend (decimal) and first order time."""
+    return _user_totals(_known(valid), orders)
+
+
+def _user_totals(valid: DataFrame, orders: Column | None = None) -> DataFrame:
     orders = orders if orders is not None else F.count("order_id")
-    return _known(valid).groupBy("user_id").agg(
+    return valid.groupBy("user_id").agg(
         orders.alias("orders"),
         dsum("amount").alias("_spend"),
         F.min("order_ts").alias("first_order"),
@@ -113,14 +117,15 @@ def repeat_interval_distribution(valid: DataFrame) -> DataFrame:
 
 def customer_concentration(valid: DataFrame, fraction: float = config.TOP_CUSTOMER_FRACTION) -> DataFrame:
     """GMV of the top tenth of customers by spend and its share of all valid GMV."""
-    customers = checkpoint(customer_totals_exact(valid))
+    everyone = checkpoint(_user_totals(valid))  # orders of unknown users count in the total alone
+    customers = _known(everyone)
     n = customers.agg(F.count(F.lit(1)).alias("customer_count"))
     k = F.greatest(F.lit(1), F.bround(F.col("customer_count").cast("decimal(20,0)") * F.lit(fraction).cast("decimal(4,3)"), 0))
     sizes = n.filter(F.col("customer_count") > 0).select("customer_count", k.cast("long").alias("top_customers"))
     ranked = global_rank(customers, [F.col("_spend").desc(), F.col("user_id").asc()], "_rank")
     top = ranked.crossJoin(F.broadcast(sizes)).filter(F.col("_rank") <= F.col("top_customers"))
     summed = top.agg(dsum("_spend").alias("_top"))
-    row = sizes.crossJoin(summed).crossJoin(total_gmv(valid))
+    row = sizes.crossJoin(summed).crossJoin(everyone.agg(dsum("_spend").alias("_total")))
     return row.select(
         F.col("customer_count").cast("long"),
         F.col("top_customers").cast("long"),

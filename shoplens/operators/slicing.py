@@ -1,4 +1,4 @@
-"""Interactive slices of cleaned tables by date window and channel or region.
+"""Slices of cleaned tables by date window and channel or region.
 
 Slices always follow deduplication: a repeat row outside the slice never takes
 the place of the first row. The results recomputed on a slice (KPIs, RFM) are
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,29 @@ from .lines import LINES_CTE
 DateLike = str | dt.date | None
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The part of the orders that a run covers: days (both included), sales channels and, for exports, regions.
+
+    Whatever is left out is not restricted, and a window may have one end only.
+    """
+
+    start: DateLike = None
+    end: DateLike = None
+    channels: tuple[str, ...] = ()
+    regions: tuple[str, ...] = ()
+
+    def __bool__(self) -> bool:
+        return self != Selection()
+
+    def closed(self, cleaned: DataFrame) -> Selection:
+        """The same days with both ends set; an open end is the first or last order day."""
+        if (self.start is None) == (self.end is None):
+            return self
+        row = cleaned.agg(F.min(F.to_date("order_ts")).alias("lo"), F.max(F.to_date("order_ts")).alias("hi")).first()
+        return replace(self, start=self.start or row.lo or self.end, end=self.end or row.hi or self.start)
+
+
 def _date(value: DateLike) -> Column | None:
     return None if value is None else F.lit(str(value)).cast("date")
 
@@ -56,8 +80,10 @@ def slice_traffic(traffic: DataFrame, window_applied: bool, start: DateLike = No
     rows = traffic
     if channels:
         rows = rows.filter(F.col("channel").isin(*channels))
-    if window_applied and start is not None and end is not None:
-        rows = rows.filter((F.col("day") >= _date(start)) & (F.col("day") <= _date(end)))
+    if window_applied and start is not None:
+        rows = rows.filter(F.col("day") >= _date(start))
+    if window_applied and end is not None:
+        rows = rows.filter(F.col("day") <= _date(end))
     return rows
 
 

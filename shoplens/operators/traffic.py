@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.metrics import money_out, money_out_sql, ratio, ratio_sql
 from ..functions.parsing import parse_timestamp, parse_timestamp_sql, whole_number, whole_number_sql
+from ..session import checkpoint
 from .cleaning import cleaned_detail_cte, keep_first
 from .sales import dsum
 
@@ -62,8 +63,8 @@ def traffic_monthly(traffic: DataFrame) -> DataFrame:
 def channel_traffic(traffic: DataFrame, valid: DataFrame) -> DataFrame:
     """Per traffic channel: funnel sums, valid GMV and shares, gap and rates."""
     t = _sums(traffic, "channel")
-    gmv = valid.groupBy("channel").agg(dsum("amount").alias("_gmv"))
-    totals = (valid.agg(dsum("amount").alias("_gmv_all"))
+    gmv = checkpoint(valid.groupBy("channel").agg(dsum("amount").alias("_gmv")))
+    totals = (gmv.agg(dsum("_gmv").alias("_gmv_all"))
               .crossJoin(traffic.agg(F.coalesce(F.sum("impressions"), F.lit(0)).alias("_imp_all"))))
     joined = t.join(gmv, "channel", "left").crossJoin(F.broadcast(totals))
     g = F.coalesce(F.col("_gmv"), F.lit(0).cast("decimal(28,4)"))

@@ -1,7 +1,8 @@
 """Command line: route an input file to its profile and run that job.
 
     spark-submit -m shoplens run orders.csv --output /runs/2024-06-30 \\
-        [--catalog product_catalog.csv] [--traffic traffic_daily.csv] [--profile auto|detail|export|lines] [--multi-line]
+        [--catalog product_catalog.csv] [--traffic traffic_daily.csv] [--profile auto|detail|export|lines] [--multi-line] \\
+        [--start 2024-06-01] [--end 2024-06-30] [--channel 天猫 --channel 抖音] [--region 浙江]
 
 The profile is decided from the input's columns (header line or Parquet
 schema), not from a failed read: a broken detail file reports its own missing
@@ -12,11 +13,13 @@ columns. Exit status: 0 when every check passed, 1 when a check was false
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.slicing import Selection
 from ..sources import files
 from ..sources.tables import MissingColumnsError, read_optional
 from . import jobs
@@ -42,6 +45,7 @@ def route(spark: SparkSession, path: str) -> str:
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     profile = args.profile if args.profile != "auto" else route(spark, args.input)
     multi_line = args.multi_line
+    selection = Selection(args.start, args.end, tuple(args.channel), tuple(args.region))
 
     def companion(read, path: str | None) -> DataFrame | None:
         if not path:
@@ -55,11 +59,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
     traffic = companion(files.read_traffic_file, args.traffic)
     try:
         if profile == "detail":
-            jobs.run_detail(spark, files.read_orders_file(spark, args.input, multi_line), args.output, catalog, traffic)
+            jobs.run_detail(spark, files.read_orders_file(spark, args.input, multi_line), args.output, catalog, traffic,
+                            selection=selection)
         elif profile == "export":
-            jobs.run_export(spark, files.read_export_file(spark, args.input, multi_line), args.output)
+            jobs.run_export(spark, files.read_export_file(spark, args.input, multi_line), args.output, selection=selection)
         else:
-            jobs.run_lines(spark, files.read_upload_file(spark, args.input, multi_line), args.output, catalog, traffic)
+            jobs.run_lines(spark, files.read_upload_file(spark, args.input, multi_line), args.output, catalog, traffic,
+                           selection=selection)
     except jobs.ValidationFailed as failed:
         print(failed, file=sys.stderr)
         return 1
@@ -76,6 +82,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     r.add_argument("--catalog")
     r.add_argument("--traffic")
     r.add_argument("--profile", choices=("auto", "detail", "export", "lines"), default="auto")
+    r.add_argument("--start", type=dt.date.fromisoformat, help="first order day of every result")
+    r.add_argument("--end", type=dt.date.fromisoformat, help="last order day of every result")
+    r.add_argument("--channel", action="append", default=[], help="sales channel to cover; repeat for more than one")
+    r.add_argument("--region", action="append", default=[], help="region of an order-level export; repeat for more than one")
     r.add_argument("--multi-line", action="store_true", default=None,
                    help="read every CSV file whole, without first looking for quoted line breaks")
     args = parser.parse_args(argv)

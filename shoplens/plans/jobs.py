@@ -5,6 +5,10 @@ starts from persisted rows (the written table also cuts the lineage; a lost
 executor recomputes from it, not from the raw files). Then it writes one
 dataset per result, the validation rows and the run status. A false check
 fails the run only after every output is written.
+
+A run may cover a selection of days, channels or regions. Cleaning and its log
+still cover every row; the selected rows are written as a table of their own, and
+every result, insight and check of results is computed from them.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ from .. import config
 from ..operators import (
     catalog, checks, cleaning, customers, exports, fulfilment, insights, lines, sales, slicing, traffic,
 )
-from ..session import checkpoint_dir
+from ..operators.slicing import Selection
+from ..session import checkpoint, checkpoint_dir
 from ..sources import tables
 from ..sources.sinks import write_results, write_table
 from . import reports
@@ -62,8 +67,14 @@ def _finish(spark: SparkSession, output: str, check_rows: DataFrame, outputs: di
 
 
 def run_detail(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: DataFrame | None = None,
-               traffic_raw: DataFrame | None = None, fail_on_check: bool = True) -> RunResult:
-    """Detail-order run over raw rows, with optional catalog and traffic companions."""
+               traffic_raw: DataFrame | None = None, fail_on_check: bool = True,
+               selection: Selection = Selection()) -> RunResult:
+    """Detail-order run over raw rows, with optional catalog and traffic companions.
+
+    A window that leaves out any day also leaves out undated orders. Traffic follows the same days and channels.
+    """
+    if selection.regions:
+        raise ValueError("regions can only be selected in order-level exports")
     tables.require_columns(raw, ("line_no",) + config.DETAIL_REQUIRED, "orders")
     outputs: dict[str, str] = {}
     cleaned = _persist(cleaning.clean_detail_orders(raw), f"{output}/cleaned_orders")
@@ -72,8 +83,18 @@ def run_detail(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: Da
         "profile_raw_orders": cleaning.profile_raw_orders(raw),
         "cleaning_log": cleaning.cleaning_log(raw, cleaned),
     }, f"{output}/log"))
-    valid = cleaning.valid_orders(cleaned)
     traffic_rows = traffic.traffic_ingest(traffic_raw) if traffic_raw is not None else None
+    row_checks, selected_raw = checks.check_rows(raw, cleaned), raw
+    if selection:
+        selection = selection.closed(cleaned)
+        if traffic_rows is not None:
+            applied = slicing.window_applied(cleaned, selection.start, selection.end)
+            traffic_rows = slicing.slice_traffic(traffic_rows, applied, selection.start, selection.end, selection.channels)
+        cleaned = _persist(slicing.slice_orders(cleaned, selection.start, selection.end, selection.channels)
+                           .drop("window_applied"), f"{output}/selected_orders")
+        outputs["selected_orders"] = f"{output}/selected_orders"
+        selected_raw = raw.join(cleaned.select("line_no"), "line_no", "left_semi")
+    valid = cleaning.valid_orders(cleaned)
     if traffic_rows is not None and traffic_rows.limit(1).count() == 0:
         traffic_rows = None
     if catalog_raw is not None and catalog_raw.limit(1).count() == 0:
@@ -103,7 +124,7 @@ def run_detail(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: Da
                                     "recency_days", "r", "f", "m", "segment"),
         "rfm_segments": customers.rfm_segments(rfm),
         "rfm_profile": customers.rfm_profile(rfm),
-        "daily_channel_orders": traffic.daily_channel_orders(raw),
+        "daily_channel_orders": traffic.daily_channel_orders(selected_raw),
         "ship_lag_stats": fulfilment.ship_lag_stats(cleaned),
         "ship_lag_histogram": fulfilment.ship_lag_histogram(cleaned),
         "late_shipments": fulfilment.late_shipments(cleaned),
@@ -142,7 +163,7 @@ def run_detail(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: Da
         summaries["traffic_insight"] = insights.traffic_insight(read["channel_traffic"])
     outputs.update(write_results(summaries, f"{output}/insights"))
     check_rows = (checks.check_rollups(valid)
-                  .unionByName(checks.check_rows(raw, cleaned))
+                  .unionByName(row_checks)
                   .unionByName(checks.check_funnels(cleaned, traffic_rows))
                   .unionByName(checks.check_balances(cleaned, catalog_raw)))
     return _finish(spark, output, check_rows, outputs, fail_on_check)
@@ -157,16 +178,25 @@ EXPORT_UNAVAILABLE = (
 )
 
 
-def run_export(spark: SparkSession, raw: DataFrame, output: str, fail_on_check: bool = True) -> RunResult:
-    """Order-level export run."""
+def run_export(spark: SparkSession, raw: DataFrame, output: str, fail_on_check: bool = True,
+               selection: Selection = Selection()) -> RunResult:
+    """Order-level export run. A window keeps undated orders; selected regions leave out orders without one."""
+    if selection.channels:
+        raise ValueError("an order-level export has no channels to select")
     tables.require_columns(raw, ("line_no",) + config.EXPORT_REQUIRED, "export")
     outputs: dict[str, str] = {}
     cleaned = _persist(exports.clean_export_orders(raw), f"{output}/cleaned_export")
     outputs["cleaned_export"] = f"{output}/cleaned_export"
+    cleaning_log = exports.export_cleaning_log(raw, cleaned)
+    if selection:
+        selection = selection.closed(cleaned)
+        cleaned = _persist(slicing.slice_export(cleaned, selection.start, selection.end, selection.regions or None),
+                           f"{output}/selected_export")
+        outputs["selected_export"] = f"{output}/selected_export"
     unavailable = spark.createDataFrame(list(EXPORT_UNAVAILABLE), "analysis string, reason string") \
         .withColumn("available", F.lit(False))
     outputs.update(write_results({
-        "export_cleaning_log": exports.export_cleaning_log(raw, cleaned),
+        "export_cleaning_log": cleaning_log,
         "export_kpi": exports.export_kpi(cleaned),
         "export_daily": exports.export_daily(cleaned),
         "export_region": exports.export_region(cleaned),
@@ -180,14 +210,21 @@ def run_export(spark: SparkSession, raw: DataFrame, output: str, fail_on_check:
 
 
 def run_lines(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: DataFrame | None = None,
-              traffic_raw: DataFrame | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """Uploaded-lines run; returns the written line KPIs and the output paths."""
+              traffic_raw: DataFrame | None = None,
+              selection: Selection = Selection()) -> tuple[DataFrame, dict[str, str]]:
+    """Uploaded-lines run; returns the written line KPIs and the output paths. A window keeps undated lines."""
+    if selection.regions:
+        raise ValueError("regions can only be selected in order-level exports")
     if "order_id" not in raw.columns:
         raise tables.MissingColumnsError("upload", ["order_id"])
     outputs: dict[str, str] = {}
     cleaned_out = _persist(lines.clean_upload_lines(raw), f"{output}/cleaned_lines")
     outputs["cleaned_lines"] = f"{output}/cleaned_lines"
     lines.require_amounts(cleaned_out)
+    if selection:
+        cleaned_out = _persist(slicing.slice_lines(cleaned_out, selection.start, selection.end, selection.channels or None),
+                               f"{output}/selected_lines")
+        outputs["selected_lines"] = f"{output}/selected_lines"
     cleaned = lines.exact_lines(cleaned_out)
     valid = lines.valid_lines(cleaned)
     customer_rows = customers.customer_totals_exact(valid, F.count_distinct("order_id")).select(
@@ -213,7 +250,8 @@ def run_lines(spark: SparkSession, raw: DataFrame, output: str, catalog_raw: Dat
         results["lines_brand_top"] = lines.lines_brand_top(cleaned, catalog_raw)
         results["lines_sell_through"] = lines.lines_sell_through(cleaned, catalog_raw)
     if traffic_raw is not None:
-        traffic_rows = traffic.traffic_ingest(traffic_raw)
+        traffic_rows = slicing.slice_traffic(
+            traffic.traffic_ingest(traffic_raw), True, selection.start, selection.end, selection.channels)
         results["traffic_funnel"] = traffic.traffic_funnel(traffic_rows)
         results["traffic_rates"] = traffic.traffic_rates(traffic_rows)
         results["traffic_monthly"] = traffic.traffic_monthly(traffic_rows)
@@ -282,12 +320,13 @@ def summary_document(spark: SparkSession, folder: str, start: str | None = None,
     The check and availability lists have a fixed, small number of rows (one
     per check, one per analysis), so collecting them into the record is bounded.
     """
-    cleaned = reports.detail_orders_saved(spark, folder)
+    raw = tables.read_order_rows(spark, folder)
+    cleaned = checkpoint(cleaning.clean_detail_orders(raw))
     valid = slicing.sliced_valid(cleaned, start, end, channels)
     traffic_rows = reports.optional_traffic(spark, folder)
     catalog_raw = reports.optional_catalog(spark, folder)
     kpi = sales.kpi(valid)
-    check_rows = reports.all_checks(spark, folder).agg(
+    check_rows = checks.all_checks(raw, cleaned, traffic_rows, catalog_raw).agg(
         F.collect_list(F.struct("check", "passed")).alias("checks"))
     gaps = checks.availability(cleaned, traffic_rows, catalog_raw).filter(~F.col("available")).agg(
         F.collect_list(F.concat(F.lit("unavailable: "), F.col("analysis"))).alias("_gaps"))

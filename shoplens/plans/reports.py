@@ -268,7 +268,7 @@ def approx_payment_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_export(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.check_export(export_orders(spark, folder))
+    return exports.check_export(checkpoint(export_orders(spark, folder)))
 
 
 def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,11 +417,8 @@ def check_balances(spark: SparkSession, folder: str) -> DataFrame:
 def all_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every validation row of a detail run."""
     raw = tables.read_order_rows(spark, folder)
-    cleaned = checkpoint(cleaning.clean_detail_orders(raw))
-    return (checks.check_rollups(cleaning.valid_orders(cleaned))
-            .unionByName(checks.check_rows(raw, cleaned))
-            .unionByName(checks.check_funnels(cleaned, optional_traffic(spark, folder)))
-            .unionByName(checks.check_balances(cleaned, optional_catalog(spark, folder))))
+    return checks.all_checks(raw, checkpoint(cleaning.clean_detail_orders(raw)), optional_traffic(spark, folder),
+                             optional_catalog(spark, folder))
 
 
 def validation_status(spark: SparkSession, folder: str) -> DataFrame:

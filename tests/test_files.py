@@ -8,6 +8,8 @@ from decimal import Decimal
 
 import pytest
 
+from shoplens.operators.slicing import Selection
+from shoplens.plans import cli
 from shoplens.plans.jobs import route_columns
 from shoplens.plans.folder import run_folder
 from shoplens.sources import files, sinks
@@ -93,8 +95,6 @@ def test_router_profiles():
 
 
 def test_command_line_routes_and_reports_failures(spark, scratch):
-    from shoplens.plans import cli
-
     good = "﻿" + DETAIL_HEADER + "\nO1,2024-01-01,天猫,P1,甲,10,1,10,U1,浙江,已完成\n"
     path = _write(os.path.join(scratch, "run.csv"), good)
     assert cli.route(spark, path) == "detail"
@@ -161,8 +161,6 @@ def test_each_upload_file_has_its_own_delimiter(spark, scratch):
 
 
 def test_command_line_reads_companions_and_skips_malformed_ones(spark, scratch, capsys):
-    from shoplens.plans import cli
-
     orders = _write(os.path.join(scratch, "o.csv"), DETAIL_HEADER + "\nO1,2024-01-01,天猫,P1,甲,10,1,10,U1,浙江,已完成\n")
     catalog = _write(os.path.join(scratch, "c.csv"), "﻿商品ID,商品名称,品类,品牌,单价,在售状态\nP1,甲,茶,山,10,在售\n")
     traffic = _write(os.path.join(scratch, "t.csv"), "日期,渠道,曝光数\n2024-01-01,天猫,9\n")
@@ -172,3 +170,12 @@ def test_command_line_reads_companions_and_skips_malformed_ones(spark, scratch,
     assert [(r.brand, r.gmv) for r in brands] == [("山", 10.0)]
     assert not os.path.exists(f"{output}/results/traffic_funnel")
     assert "t.csv" in capsys.readouterr().err
+
+
+def test_command_line_passes_days_and_channels_on(spark, scratch, monkeypatch):
+    got = []
+    monkeypatch.setattr(cli.files, "read_orders_file", lambda *_: None)
+    monkeypatch.setattr(cli.jobs, "run_detail", lambda *_, selection: got.append(selection))
+    assert cli.main(["run", "orders.csv", "--profile", "detail", "--output", scratch,
+                     "--end", "2024-06-30", "--channel", "天猫", "--channel", "抖音"]) == 0
+    assert got == [Selection(end=dt.date(2024, 6, 30), channels=("天猫", "抖音"))]

@@ -7,6 +7,7 @@ import sys
 import pytest
 
 from shoplens.operators import checks, cleaning, fulfilment, insights, lines, sales
+from shoplens.plans import reports
 from shoplens.sources import tables
 
 
@@ -45,19 +46,39 @@ def test_companion_errors(spark, small, scratch):
     fulfilment.carrier_performance, fulfilment.fulfilment_monthly, fulfilment.fulfilment_funnel,
 ])
 def test_orders_are_read_once(spark, small, result):
-    seen = spark.sparkContext.accumulator(0)
-    raw = tables.read_order_rows(spark, small)
-    n = raw.count()
+    raw, reads = counted(tables.read_order_rows(spark, small))
+    cleaned = cleaning.clean_detail_orders(raw)
+    assert reads(result(cleaning.valid_orders(cleaned) if result.__module__.endswith("sales") else cleaned)) == 1
+
+
+def counted(table):
+    """The table, and a function that runs a result and says how many times it read all rows of the table."""
+    seen = table.sparkSession.sparkContext.accumulator(0)
+    n = table.count()
 
     def count(batches):
         for batch in batches:
             seen.add(batch.num_rows)
             yield batch
 
-    cleaned = cleaning.clean_detail_orders(raw.mapInArrow(count, raw.schema))
-    rows = result(cleaning.valid_orders(cleaned) if result.__module__.endswith("sales") else cleaned)
-    rows.write.format("noop").mode("overwrite").save()
-    assert seen.value == n
+    def reads(result):
+        result.write.format("noop").mode("overwrite").save()
+        return seen.value / n
+
+    return table.mapInArrow(count, table.schema), reads
+
+
+@pytest.mark.parametrize("name, table, times", [
+    ("channel_traffic", "read_order_rows", 1), ("traffic_insight", "read_order_rows", 1),
+    ("customer_concentration", "read_order_rows", 1), ("lines_concentration", "read_upload_lines", 1),
+    ("check_export", "read_platform_exports", 1),
+    # Raw rows are profiled and cleaned: two passes, the first over few columns.
+    ("check_rows", "read_order_rows", 2), ("validation_status", "read_order_rows", 2),
+])
+def test_results_read_their_input_no_more_than_needed(spark, small, monkeypatch, name, table, times):
+    raw, reads = counted(getattr(tables, table)(spark, small))
+    monkeypatch.setattr(tables, table, lambda *_: raw)
+    assert reads(getattr(reports, name)(spark, small)) == times
 
 
 def test_local_session_needs_no_checkpoint_setting(small):
