@@ -11,7 +11,8 @@ all sets are compared with the one that has the fewest tokens of its own, which
 links a group of copies through its common text in time proportional to its
 size. Sets that are still apart meet through combinations of tokens
 (``set_pairs``). Every link is confirmed on the full sets, and none between
-different groups is missed.
+different groups is missed. The sets themselves are never stored, since they take more room
+than their texts; they are made anew from the texts that a step needs.
 
 Texts that are null or without words have an empty set and are linked with
 nothing. Ties go to the smallest key.
@@ -19,6 +20,8 @@ nothing. Ties go to the smallest key.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ..session import checkpoint_dir
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
 from .batches import map_texts
 from .near_duplicates import components, shingle_set
@@ -76,6 +80,13 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.select(rows.columns).join(ids, "id")  # Spark would move a semi-join before the map
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back; it takes a fraction of a checkpoint's room."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/jaccard-join-{uuid.uuid4().hex[:12]}"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                    percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (smallest key reachable over links) for every row.
@@ -87,12 +98,16 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     digests = map_texts(rows, "id", "text", _digest(words), "n_shingles long, set_key binary").checkpoint()
     classes = digests.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     candidates = _with_partners(rows, digests, classes, words, percent).checkpoint()
-    sets = map_texts(_only(rows, candidates), "id", "text", _sets(words), "shingles array<long>").checkpoint()
-    starts = prefixes(common_tokens(sets), percent).checkpoint()
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return map_texts(_only(rows, ids), "id", "text", _sets(words), "shingles array<long>")
+
+    sizes = digests.select("id", F.col("n_shingles").cast("int").alias("size"))
+    starts = _stored(prefixes(common_tokens(sets_of(candidates), sizes), percent))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
-        compared = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        compared = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         a, b = (compared.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
         both = F.size(F.array_intersect("a_set", "b_set"))
         return pairs.join(a, "a").join(b, "b").filter(

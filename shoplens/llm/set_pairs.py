@@ -44,10 +44,13 @@ def shared(sets: DataFrame, tokens: str) -> DataFrame:
     return dealt.join(dealt.groupBy("token").agg(F.count("id").alias("n")).filter("n > 1"), "token")
 
 
-def common_tokens(sets: DataFrame) -> DataFrame:
-    """``id``, ``size`` and the tokens that another set has as well (``common``), the rarest first, with their number of sets."""
+def common_tokens(sets: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """``id``, ``size`` and the tokens that another set has as well (``common``), the rarest first, with their number of sets.
+
+    ``sizes`` (``id`` and ``size``) saves a second look at the sets where they are not stored.
+    """
     common = shared(sets, "shingles").repartition("id").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("common"))
-    return common.join(sets.select("id", F.size("shingles").alias("size")), "id")
+    return common.join(sets.select("id", F.size("shingles").alias("size")) if sizes is None else sizes, "id")
 
 
 def prefixes(common: DataFrame, percent: int, extra: int = 1) -> DataFrame:
