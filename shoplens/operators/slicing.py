@@ -98,7 +98,10 @@ def window_applied(cleaned: DataFrame, start: DateLike, end: DateLike) -> bool:
 
 def slice_export(cleaned: DataFrame, start: DateLike = None, end: DateLike = None,
                  regions: Sequence[str] | None = None) -> DataFrame:
-    """Export slice: undated orders stay; an empty region list keeps nothing when regions exist."""
+    """Export slice: undated orders stay; an empty region list keeps nothing when regions exist.
+
+    Without a list (None) the regions are not restricted, so orders without a province stay too.
+    """
     rows = cleaned
     if start is not None and end is not None:
         lo, hi = _date(start), _date(end)
