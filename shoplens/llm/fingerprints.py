@@ -2,11 +2,10 @@
 
 A run of 16 bytes is a closed syncmer if the least hash among its inner runs of
 8 bytes is that of the first or of the last one. Whether a run is chosen depends
-on its own bytes alone, so an edit moves no anchor outside the edited place. The
-fingerprint holds every anchor whose hash lies below a fixed bound, so it grows with
-the text and keeps its part of any shared passage; a short text has the 48 anchors
-with the least hashes. They stand in the order of the text. Two fingerprints are alike in so far as they share anchors in
-the same order.
+on its own bytes alone, so an edit moves no anchor outside the edited place. The fingerprint holds
+the hash of every syncmer in the order of the text, repeated ones too, so it grows
+with the text and keeps its part of any shared passage. Two fingerprints are alike
+in so far as they share anchors in the same order.
 
 A text of fewer than 16 bytes has one anchor, the hash of the whole; an empty or
 null text has an empty fingerprint. Equal texts have equal fingerprints.
@@ -29,8 +28,6 @@ from ..sources.tables import read_table
 from .batches import SLICE_BYTES, map_texts
 
 LONG, SHORT = 16, 8
-ANCHORS = 48  # at least, if the text has so many
-BOUND = 1 << 30  # of the hashes that are always kept: a quarter of all
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _HALF = np.uint64(32)
@@ -50,24 +47,36 @@ def anchors(text: str) -> np.ndarray:
     least = np.minimum(least[:len(order) - inner], order[inner:])
     at = np.flatnonzero((order[:-inner] == least) | (order[inner:] == least))
     mixed = runs[at] * _ODD[1] ^ (runs[at + inner] ^ runs[at] >> _HALF) * _ODD[2]
-    found, first = np.unique((mixed >> _HALF).astype(np.uint32), return_index=True)
-    kept = max(ANCHORS, int(np.searchsorted(found, np.uint32(BOUND))))
-    return found[:kept][np.argsort(first[:kept])]
+    return (mixed >> _HALF).astype(np.uint32)
 
 
 def encoded(found: np.ndarray) -> str:
     return found.astype(">u4").tobytes().hex()
 
 
+def _numbered(found: np.ndarray) -> np.ndarray:
+    """Anchors told apart by how often the same one stood before."""
+    order = np.argsort(found, kind="stable")
+    ranked = found[order]
+    result = np.empty(len(found), np.uint64)
+    result[order] = ranked.astype(np.uint64) << _HALF | (np.arange(len(found)) - np.searchsorted(ranked, ranked)).astype(np.uint64)
+    return result
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Largest number of anchors that both hold in the same order, as a share of the larger fingerprint."""
+    """Largest number of anchors that both hold in the same order, as a share of the larger fingerprint.
+
+    The first of several equal anchors is compared with the first in the other fingerprint, the second with the second.
+    """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    place = {x: i for i, x in enumerate(b.tolist())}
+    _, own, other = np.intersect1d(_numbered(a), _numbered(b), assume_unique=True, return_indices=True)
     ends: list[int] = []
-    for i in (place[x] for x in a.tolist() if x in place):
-        at = bisect_left(ends, i)
-        ends[at:at + 1] = [i]
+    for i in other[np.argsort(own)].tolist():
+        if not ends or i > ends[-1]:
+            ends.append(i)
+        else:
+            ends[bisect_left(ends, i)] = i
     return len(ends) / max(len(a), len(b))
 
 

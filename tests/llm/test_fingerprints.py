@@ -14,7 +14,27 @@ def words(seed, n):
 def test_an_edit_moves_no_other_anchor():
     text = words(1, 60)
     before, after = fp.anchors(text[:200]), fp.anchors(text[:200] + "~" * 5)
-    assert set(before.tolist()) <= set(after.tolist()) or len(before) == fp.ANCHORS
+    assert set(before.tolist()) <= set(after.tolist())
+
+
+def test_every_syncmer_is_an_anchor():
+    text = f"{words(4, 1500)} {words(5, 50)} {words(6, 1500)} {words(5, 50)}"
+    data, half = text.encode(), 2**32
+    runs = [int.from_bytes(data[i:i + fp.SHORT], "little") for i in range(len(data) - fp.SHORT + 1)]
+    order = [(r * int(fp._ODD[0]) % 2**64) // half for r in runs]
+    want, inner = [], fp.LONG - fp.SHORT
+    for i in range(len(data) - fp.LONG + 1):
+        if min(order[i:i + inner + 1]) in (order[i], order[i + inner]):
+            mixed = runs[i] * int(fp._ODD[1]) ^ (runs[i + inner] ^ runs[i] // half) * int(fp._ODD[2])
+            want.append(mixed % 2**64 // half)
+    assert fp.anchors(text).tolist() == want
+    assert len(set(want)) < len(want)
+
+
+def test_repeated_anchors_count_each_time():
+    a, b = fp.anchors("one made-up line of a log\n" * 40), fp.anchors("one made-up line of a log\n" * 20)
+    assert fp.likeness(a, a) == 1
+    assert 0.4 < fp.likeness(a, b) < 0.6
 
 
 def test_likeness():
