@@ -39,6 +39,18 @@ class AttentionModel:
         self.classes[order] = (before / counts.sum() * CLASSES).astype(np.int64)
         self.shares = np.log(counts / np.bincount(self.classes, counts)[self.classes]).astype(np.float32)
 
+    def rows(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All weights as rows of ``width`` numbers, and the tokens that each row learnt from, given how often each was ``seen``."""
+        parts = {k: v.reshape(-1, self.width) for k, v in self.weights.items()}
+        learnt = [seen if k == "tokens" else np.full(len(v), seen.sum()) for k, v in parts.items()]
+        return np.concatenate(list(parts.values())), np.concatenate(learnt)
+
+    def set_rows(self, at: np.ndarray, values: np.ndarray) -> None:
+        rows = self.rows(np.zeros(self.start + 1, np.int64))[0]
+        rows[at] = values
+        ends = np.cumsum([v.size // self.width for v in self.weights.values()])[:-1]
+        self.weights = {k: part.reshape(v.shape) for (k, v), part in zip(self.weights.items(), np.split(rows, ends))}
+
     def _forward(self, seen: np.ndarray) -> tuple:
         w = self.weights
         x = w["tokens"][seen] + w["places"]
@@ -57,48 +69,63 @@ class AttentionModel:
         return logits, total, x, ask, key, value, heed, found, state
 
     def learn(self, seen: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean negative log-likelihood of the next tokens' classes, and its slopes."""
+        """Mean negative log-likelihood of the next tokens' classes, and its slopes. Where a text has ended nothing is learnt."""
         logits, total, x, ask, key, value, heed, found, state = self._forward(seen)
-        logits = logits - total[:, :, None]
-        w, n, scale = self.weights, seen.size, self.width**-0.5
-        own = np.eye(CLASSES, dtype=np.float32)[self.classes[following]]
-        error = (np.exp(logits) - own) / n
+        w, scale = self.weights, self.width**-0.5
+        counts = (following < self.start).ravel()
+        own = self.classes[np.where(counts, following.ravel(), 0)]
+        weight = (counts / max(1, counts.sum())).astype(x.dtype)
+        logits -= total[:, :, None]
+        error, at = logits.reshape(-1, CLASSES), np.arange(seen.size)
+        loss = -float(error[at, own] @ weight)
+        np.exp(error, out=error)
+        error[at, own] -= 1
+        error *= weight[:, None]
 
         def across(a, b):
-            return np.einsum("bti,btj->ij", a, b, optimize=True)
+            return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
-        d_state = error @ w["out"].T
-        slopes = {"out": across(state, error), "out_bias": error.sum((0, 1)), "mix": across(found, d_state)}
-        d_found = d_state @ w["mix"].T
+        d_state = (error @ w["out"].T).reshape(x.shape)
+        slopes = {"out": across(state, error), "out_bias": error.sum(0), "mix": across(found, d_state)}
+        d_found = (d_state.reshape(-1, self.width) @ w["mix"].T).reshape(x.shape)
         d_heed = d_found @ value.transpose(0, 2, 1)
-        d_heed = heed * (d_heed - (d_heed * heed).sum(axis=2, keepdims=True)) * scale
+        d_heed -= np.einsum("bti,bti->bt", d_heed, heed)[:, :, None]
+        d_heed *= heed
+        d_heed *= x.dtype.type(scale)
         parts = {"ask": d_heed @ key, "key": d_heed.transpose(0, 2, 1) @ ask, "value": heed.transpose(0, 2, 1) @ d_found}
-        d_x = d_state
+        d_x = d_state.reshape(-1, self.width)
         for name, part in parts.items():
             slopes[name] = across(x, part)
-            d_x = d_x + part @ w[name].T
-        slopes["places"] = d_x.sum(0)
+            d_x = d_x + part.reshape(-1, self.width) @ w[name].T
+        slopes["places"] = d_x.reshape(x.shape).sum(0)
         slopes["tokens"] = np.zeros_like(w["tokens"])
-        np.add.at(slopes["tokens"], seen, d_x)
-        return float(-(logits * own).sum() / n), slopes
+        order = np.argsort(seen, axis=None, kind="stable")
+        tokens, firsts = np.unique(seen.ravel()[order], return_index=True)
+        slopes["tokens"][tokens] = np.add.reduceat(d_x[order], firsts)
+        return loss, slopes
 
-    def fit(self, texts: list[np.ndarray], steps: int = 400, batch: int = 64,
-            counted: tuple[np.ndarray, np.ndarray] | None = None) -> AttentionModel:
-        """Learn from random windows of the texts' ids.
+    def fit(self, texts: list[np.ndarray], steps: int | None = None, batch: int = 64,
+            counted: tuple[np.ndarray, np.ndarray] | None = None, adam: Adam | None = None) -> AttentionModel:
+        """Learn from windows of the texts' ids in random order.
 
-        ``counted`` holds ids and how often each occurs, if more texts than these are to be counted.
+        Every token is learnt once, or windows are drawn again until ``steps`` batches are done. ``counted`` holds ids and how
+        often each occurs, if more texts than these are to be counted; a model without classes counts these texts.
         """
         texts = [t for t in texts if len(t)]
-        self._classify(*counted or [np.concatenate([np.zeros(0, np.int64), *texts])])
+        if counted or not self.shares.any():
+            self._classify(*counted or [np.concatenate([np.zeros(0, np.int64), *texts])])
         if not texts:
             return self
-        stream = np.concatenate([np.append(self.start, t) for t in texts] + [np.full(SPAN, self.start)])
-        starts = np.arange(len(stream) - SPAN)
-        rng, adam = np.random.default_rng(2), Adam(self.weights, 0.01)
-        for _ in range(steps):
-            seen = stream[rng.choice(starts, batch)[:, None] + np.arange(SPAN + 1)]
-            following = np.where(seen[:, 1:] == self.start, 0, seen[:, 1:])
-            adam.update(self.learn(seen[:, :-1], following)[1])
+        stream = np.concatenate([np.append(self.start, t) for t in texts] + [np.full(2 * SPAN, self.start)]).astype(np.int64)
+        rng, adam, done = np.random.default_rng(2), adam or Adam(self.weights, 0.01), 0
+        while not done or done < (steps or 0):
+            starts = rng.permutation(np.arange(rng.integers(SPAN) if done else 0, len(stream) - SPAN, SPAN))
+            for at in range(0, len(starts), batch):
+                seen = stream[starts[at:at + batch, None] + np.arange(SPAN + 1)]
+                adam.update(self.learn(seen[:, :-1], seen[:, 1:])[1], {"tokens": np.unique(seen[:, :-1])})
+                done += 1
+                if done == steps:
+                    break
         return self
 
     def score(self, texts: list[np.ndarray], batch: int = 128) -> np.ndarray:

@@ -37,13 +37,16 @@ class Adam:
         self.first = {k: np.zeros_like(v) for k, v in weights.items()}
         self.second = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def update(self, slopes: dict[str, np.ndarray]) -> None:
+    def update(self, slopes: dict[str, np.ndarray], rows: dict[str, np.ndarray] | None = None) -> None:
+        """Move the weights down their slopes; of an array named in ``rows`` only those rows, as if the rest stood still."""
         self.step += 1
         for k, slope in slopes.items():
-            self.first[k] += 0.1 * (slope - self.first[k])
-            self.second[k] += 0.01 * (slope * slope - self.second[k])
+            at = (rows or {}).get(k, ...)
+            slope = slope[at]
+            self.first[k][at] += 0.1 * (slope - self.first[k][at])
+            self.second[k][at] += 0.01 * (slope * slope - self.second[k][at])
             scale = self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
-            self.weights[k] -= scale * self.first[k] / (np.sqrt(self.second[k]) + 1e-8)
+            self.weights[k][at] -= scale * self.first[k][at] / (np.sqrt(self.second[k][at]) + 1e-8)
 
 
 class ChunkNetwork:

@@ -40,7 +40,7 @@ def test_word_scores(spark, small, tokenizer, monkeypatch):
 def test_subwords_are_counted_over_all_texts(spark, tokenizer):
     texts = ["one", "two two two", "three " * 40, None, ""]
     df = spark.createDataFrame(list(enumerate(texts * 5)), "doc_id long, text string")
-    model = language_model.train(df, spark.sparkContext.broadcast(tokenizer), sample=1)
+    model = language_model.train(language_model.token_ids(df, spark.sparkContext.broadcast(tokenizer)), len(tokenizer.lengths))
     counts = np.full(len(tokenizer.lengths), 0.05)
     for t in texts * 5:
         np.add.at(counts, tokenizer.encode(t or ""), 1)
@@ -48,6 +48,14 @@ def test_subwords_are_counted_over_all_texts(spark, tokenizer):
     assert model.shares == pytest.approx(np.log(counts / totals[model.classes]), abs=1e-5)
 
 
+def test_weights_learn_from_every_text(spark, tokenizer):
+    df = spark.range(3000).selectExpr("id AS doc_id", "concat('made up ', id, ' again') AS text")
+    model = language_model.train(language_model.token_ids(df, spark.sparkContext.broadcast(tokenizer)), len(tokenizer.lengths))
+    seen = np.unique(np.concatenate([tokenizer.encode(f"made up {i} again") for i in range(3000)]))
+    moved = (model.weights["tokens"] != AttentionModel(len(tokenizer.lengths)).weights["tokens"]).any(axis=1)
+    assert moved[seen].all() and moved.sum() == len(seen) + 1
+
+
 def test_slopes():
     model = AttentionModel(40, width=4)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
