@@ -32,7 +32,7 @@ from .byte_bpe import RANK_FILE, Tokenizer
 from .quality import Adam, held_out
 
 ROUNDS = 5
-LEAST_TOKENS = 800_000  # fewer training tokens are learnt repeatedly until they are as many, at most MOST_PASSES times
+LEAST_TOKENS = 3_000_000  # fewer training tokens are learnt repeatedly until they are as many, at most MOST_PASSES times
 MOST_PASSES = 400
 FREQUENT = 2e-6  # share of all tokens from which on a word's count is sent to every task: half a million words at most
 END = xxh3_64_intdigest(b"\n")  # no word holds a line break
