@@ -16,7 +16,7 @@ setting ``multi_line`` themselves. Large inputs should come in many files.
 
 Every cell is read as text. Files without a ``line_no`` column get one from
 their position in the input (file, then byte offset, then row within the
-split), numbered by the distributed ``global_rank``.
+split). The rows are stored once for this and not shuffled.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..operators.ranking import global_rank
+from ..session import checkpoint
 from .tables import MissingColumnsError, require_columns
 
 
@@ -181,8 +181,12 @@ def _placed(df: DataFrame) -> DataFrame:
 def _with_line_no(df: DataFrame) -> DataFrame:
     if "line_no" in df.columns:
         return df.drop("_file", "_block", "_row").withColumn("line_no", F.col("line_no").cast("long"))
-    ranked = global_rank(df, [F.col("_file"), F.col("_block"), F.col("_row")], "_pos")
-    return ranked.withColumn("line_no", F.col("_pos") - 1).drop("_file", "_block", "_row", "_pos")
+    # A task reads each part of a file from its start, so rows need no sort: only the parts are put in order.
+    rows, part = checkpoint(df), ["_file", "_block"]
+    before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).select(
+        *part, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    return rows.join(F.broadcast(parts), part).withColumn("line_no", F.col("_row") + F.col("_start")).drop(*part, "_row", "_start")
 
 
 def _read_encoded(spark: SparkSession, path: str, sep: str | None = None, multi_line: bool | None = None) -> DataFrame:

@@ -179,3 +179,18 @@ def test_command_line_passes_days_and_channels_on(spark, scratch, monkeypatch):
     assert cli.main(["run", "orders.csv", "--profile", "detail", "--output", scratch,
                      "--end", "2024-06-30", "--channel", "天猫", "--channel", "抖音"]) == 0
     assert got == [Selection(end=dt.date(2024, 6, 30), channels=("天猫", "抖音"))]
+
+
+def test_line_numbers_take_one_read(spark, scratch):
+    spark.range(100, numPartitions=4).select(F.col("id").cast("string").alias("a")).write.parquet(f"{scratch}/rows.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(cell):
+        read.add(1)
+        return cell
+
+    rows = files._placed(spark.read.parquet(f"{scratch}/rows.parquet")).withColumn("a", counted("a"))
+    numbered = files._with_line_no(rows).collect()
+    assert sorted((r.line_no, int(r.a)) for r in numbered) == [(i, i) for i in range(100)]
+    assert read.value == 100
