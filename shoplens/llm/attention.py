@@ -15,9 +15,20 @@ from .quality import Adam
 SPAN, CONTEXT = 32, 8  # tokens of a window, and of those the ones that only give context to the rest
 CLASSES = 64
 BOUND = 50  # of logits, so that their exponentials stay in range
+LEAST_SLOPE = 1e-12  # a rare token has a small part in the mean over a batch, and is to learn from it all the same
 _EARLIER = np.tri(SPAN, dtype=np.float32)
 
 
+def _bounded(logits: np.ndarray) -> np.ndarray:
+    within = logits.size == 0 or (logits.max() <= BOUND and logits.min() >= -BOUND)
+    return logits if within else np.clip(logits, -BOUND, BOUND, out=logits)
+
+
+def _turned(x: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed, as a copy: products with it are faster than with a view."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
 class AttentionModel:
     def __init__(self, vocabulary: int, width: int = 16, seed: int = 0):
         rng = np.random.default_rng(seed)
@@ -51,58 +62,73 @@ class AttentionModel:
         ends = np.cumsum([v.size // self.width for v in self.weights.values()])[:-1]
         self.weights = {k: part.reshape(v.shape) for (k, v), part in zip(self.weights.items(), np.split(rows, ends))}
 
-    def _forward(self, seen: np.ndarray) -> tuple:
+    def _products(self) -> tuple[np.ndarray, np.ndarray]:
+        """What is asked of earlier places and what they give, each as one matrix: two of the weights never act apart."""
         w = self.weights
-        x = w["tokens"][seen] + w["places"]
-        flat = x.reshape(-1, self.width)
-        ask, key, value = (
-            (flat @ w[name]).reshape(x.shape) for name in ("ask", "key", "value"))
-        heed = ask @ (key * x.dtype.type(self.width**-0.5)).transpose(0, 2, 1)
-        np.exp(np.clip(heed, -BOUND, BOUND, out=heed), out=heed)
-        heed *= _EARLIER
-        heed /= (heed @ np.ones(SPAN, x.dtype))[:, :, None]
-        found = heed @ value
-        state = x + (found.reshape(flat.shape) @ w["mix"]).reshape(x.shape)
-        logits = (state.reshape(flat.shape) @ w["out"] + w["out_bias"]).reshape(*seen.shape, CLASSES)
-        np.clip(logits, -BOUND, BOUND, out=logits)
-        total = np.log(np.exp(logits) @ np.ones(CLASSES, x.dtype))
-        return logits, total, x, ask, key, value, heed, found, state
+        return (w["ask"] @ w["key"].T) * w["ask"].dtype.type(self.width**-0.5), w["value"] @ w["mix"]
+
+    def _forward(self, seen: np.ndarray, first: int = 0) -> tuple:
+        """Exponentials of the class logits from place ``first`` on, their sums, and the steps that led there."""
+        w, (asked, given) = self.weights, self._products()
+        x = w["tokens"].take(seen, 0)
+        x += w["places"]
+        own = x[:, first:]
+        ask = (own.reshape(-1, self.width) @ asked).reshape(own.shape)
+        gift = (x.reshape(-1, self.width) @ given).reshape(x.shape)
+        heed = _bounded(ask @ _turned(x))
+        np.exp(heed, out=heed)
+        heed *= _EARLIER[first:]
+        heed /= (heed.reshape(-1, SPAN) @ np.ones(SPAN, x.dtype)).reshape(*own.shape[:2], 1)
+        state = np.ones((*own.shape[:2], self.width + 1), x.dtype)  # the last column stands for the bias
+        np.add(heed @ gift, own, out=state[:, :, :-1])
+        logits = state.reshape(-1, self.width + 1) @ np.vstack([w["out"], w["out_bias"]])
+        odds = np.exp(_bounded(logits), out=logits)
+        return odds, odds @ np.ones(CLASSES, x.dtype), x, ask, gift, heed, state
 
     def learn(self, seen: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log-likelihood of the next tokens' classes, and its slopes. Where a text has ended nothing is learnt."""
-        logits, total, x, ask, key, value, heed, found, state = self._forward(seen)
-        w, scale = self.weights, self.width**-0.5
-        counts = (following < self.start).ravel()
-        own = self.classes[np.where(counts, following.ravel(), 0)]
+        loss, slopes, tokens = self._learn(seen, following)
+        every = np.zeros_like(self.weights["tokens"])
+        every[tokens] = slopes["tokens"]
+        return loss, slopes | {"tokens": every}
+
+    def _learn(self, seen: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
+        """As ``learn``, but with slopes of the ``seen`` tokens only, and these tokens."""
+        error, total, x, ask, gift, heed, state = self._forward(seen)
+        w, (asked, given), scale = self.weights, self._products(), x.dtype.type(self.width**-0.5)
+        following = following.ravel()
+        counts = following < self.start
+        own = self.classes.take(np.where(counts, following, 0)) + np.arange(0, error.size, CLASSES)
         weight = (counts / max(1, counts.sum())).astype(x.dtype)
-        logits -= total[:, :, None]
-        error, at = logits.reshape(-1, CLASSES), np.arange(seen.size)
-        loss = -float(error[at, own] @ weight)
-        np.exp(error, out=error)
-        error[at, own] -= 1
-        error *= weight[:, None]
+        flat = error.reshape(-1)
+        loss = -float((np.log(flat.take(own)) - np.log(total)) @ weight)
+        error *= (weight / total)[:, None]
+        flat[own] -= weight
 
         def across(a, b):
             return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
         d_state = (error @ w["out"].T).reshape(x.shape)
-        slopes = {"out": across(state, error), "out_bias": error.sum(0), "mix": across(found, d_state)}
-        d_found = (d_state.reshape(-1, self.width) @ w["mix"].T).reshape(x.shape)
-        d_heed = d_found @ value.transpose(0, 2, 1)
-        d_heed -= np.einsum("bti,bti->bt", d_heed, heed)[:, :, None]
+        d_heed = d_state @ _turned(gift)
         d_heed *= heed
-        d_heed *= x.dtype.type(scale)
-        parts = {"ask": d_heed @ key, "key": d_heed.transpose(0, 2, 1) @ ask, "value": heed.transpose(0, 2, 1) @ d_found}
-        d_x = d_state.reshape(-1, self.width)
-        for name, part in parts.items():
-            slopes[name] = across(x, part)
-            d_x = d_x + part.reshape(-1, self.width) @ w[name].T
+        d_heed -= heed * (d_heed.reshape(-1, SPAN) @ np.ones(SPAN, x.dtype)).reshape(*seen.shape, 1)
+        d_ask, d_gift = d_heed @ x, heed.transpose(0, 2, 1) @ d_state
+        d_asked, d_given = across(x, d_ask) * scale, across(x, d_gift)
+        d_out = (state.transpose(0, 2, 1) @ error.reshape(*seen.shape, CLASSES)).sum(0)
+        slopes = {"out": d_out[:-1], "out_bias": d_out[-1],
+                  "ask": d_asked @ w["key"], "key": d_asked.T @ w["ask"],
+                  "value": d_given @ w["mix"].T, "mix": w["value"].T @ d_given}
+        d_x = d_heed.transpose(0, 2, 1) @ ask
+        d_x += d_state
+        d_x = d_x.reshape(-1, self.width)
+        d_x += d_ask.reshape(d_x.shape) @ asked.T
+        d_x += d_gift.reshape(d_x.shape) @ given.T
         slopes["places"] = d_x.reshape(x.shape).sum(0)
-        slopes["tokens"] = np.zeros_like(w["tokens"])
-        order = np.argsort(seen, axis=None, kind="stable")
-        tokens, firsts = np.unique(seen.ravel()[order], return_index=True)
-        slopes["tokens"][tokens] = np.add.reduceat(d_x[order], firsts)
-        return loss, slopes
+        order = np.argsort(seen, axis=None)
+        ordered = seen.ravel()[order]
+        firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        slopes["tokens"] = np.add.reduceat(d_x.take(order, 0), firsts)
+        return loss, slopes, ordered[firsts]
 
     def fit(self, texts: list[np.ndarray], steps: int | None = None, batch: int = 64,
             counted: tuple[np.ndarray, np.ndarray] | None = None, adam: Adam | None = None) -> AttentionModel:
@@ -117,12 +143,13 @@ class AttentionModel:
         if not texts:
             return self
         stream = np.concatenate([np.append(self.start, t) for t in texts] + [np.full(2 * SPAN, self.start)]).astype(np.int64)
-        rng, adam, done = np.random.default_rng(2), adam or Adam(self.weights, 0.01), 0
+        rng, adam, done = np.random.default_rng(2), adam or Adam(self.weights, 0.01, LEAST_SLOPE), 0
         while not done or done < (steps or 0):
             starts = rng.permutation(np.arange(rng.integers(SPAN) if done else 0, len(stream) - SPAN, SPAN))
             for at in range(0, len(starts), batch):
                 seen = stream[starts[at:at + batch, None] + np.arange(SPAN + 1)]
-                adam.update(self.learn(seen[:, :-1], seen[:, 1:])[1], {"tokens": np.unique(seen[:, :-1])})
+                _, slopes, tokens = self._learn(seen[:, :-1], seen[:, 1:])
+                adam.update(slopes, {"tokens": tokens})
                 done += 1
                 if done == steps:
                     break
@@ -140,13 +167,16 @@ class AttentionModel:
         windows = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - SPAN) // step)), 0)
         text = np.repeat(np.arange(len(texts)), windows)
         number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-        for start in range(0, len(text), batch):
-            own, turn = text[start:start + batch], number[start:start + batch, None]
-            offset = turn * step + np.arange(SPAN)
-            at = np.minimum(firsts[own, None] + offset, len(stream) - 2)
-            new = (offset < lengths[own, None]) & ((turn == 0) | (np.arange(SPAN) >= CONTEXT))
-            logits, whole = self._forward(stream[at])[:2]
-            following = np.where(new, stream[at + 1], 0)
-            picked = np.take_along_axis(logits, self.classes[following][:, :, None], 2)[:, :, 0] - whole + self.shares[following]
-            total += np.bincount(own, np.where(new, picked, 0).sum(axis=1, dtype=np.float64), len(texts))
+        for later in (False, True):  # all but a text's first window score only what follows their context
+            chosen, first = np.flatnonzero((number > 0) == later), CONTEXT * later
+            for start in range(0, len(chosen), batch):
+                own = text[chosen[start:start + batch]]
+                offset = number[chosen[start:start + batch], None] * step + np.arange(SPAN)
+                at = np.minimum(firsts[own, None] + offset, len(stream) - 2)
+                odds, whole = self._forward(stream[at], first)[:2]
+                new = offset[:, first:] < lengths[own, None]
+                following = np.where(new, stream[at[:, first:] + 1], 0)
+                picked = odds.reshape(-1).take(self.classes[following].ravel() + np.arange(0, odds.size, CLASSES))
+                picked = (np.log(picked) - np.log(whole)).reshape(new.shape) + self.shares[following]
+                total += np.bincount(own, np.where(new, picked, 0).sum(axis=1, dtype=np.float64), len(texts))
         return total

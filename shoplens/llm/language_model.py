@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from .attention import AttentionModel
+from .attention import LEAST_SLOPE, AttentionModel
 from .batches import slices
 from .byte_bpe import RANK_FILE, Tokenizer
 from .quality import Adam, held_out
@@ -38,6 +39,17 @@ FREQUENT = 2e-6  # share of all tokens from which on a word's count is sent to e
 END = xxh3_64_intdigest(b"\n")  # no word holds a line break
 
 
+class Subwords(Tokenizer):
+    """The same ids as its base class, with the merges of rarer words done by the tokenizer's own library."""
+
+    def _start(self) -> None:
+        super()._start()
+        self.library = tiktoken.Encoding("subwords", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    def merge(self, piece: bytes) -> list[int]:
+        return self.library._encode_single_piece(piece)
+
+
 def _hashes(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     return np.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), np.uint64(END)).view(np.int64)
@@ -101,7 +113,7 @@ def train(encoded: DataFrame, vocabulary: int) -> AttentionModel:
 
         def improve(batches):
             own = copy.deepcopy(shared.value)
-            adam, seen = Adam(own.weights, 0.01 / (1 + turn)), np.zeros(vocabulary + 1, np.int64)
+            adam, seen = Adam(own.weights, 0.01 / (1 + turn), LEAST_SLOPE), np.zeros(vocabulary + 1, np.int64)
             for _, texts in _texts(batches):
                 for _ in range(passes):
                     own.fit(texts, adam=adam)
@@ -176,6 +188,6 @@ def score(documents: DataFrame, learn_from: Column, tokenizer: Tokenizer, key: s
 
 def document_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Scores of every document by models that learn from nine tenths of them."""
-    tokenizer = Tokenizer.from_file(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    tokenizer = Subwords.from_file(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
     scores = score(read_table(spark, folder, "documents"), ~held_out(parts=10), tokenizer)
     return scores.select("doc_id", held_out(parts=10).alias("held_out"), *(c for c in scores.columns if c != "doc_id"))

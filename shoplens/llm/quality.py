@@ -32,21 +32,24 @@ def _sigmoid(x):
 class Adam:
     """Adam updates of named arrays in place."""
 
-    def __init__(self, weights: dict[str, np.ndarray], rate: float):
-        self.weights, self.rate, self.step = weights, rate, 0
+    def __init__(self, weights: dict[str, np.ndarray], rate: float, least: float = 1e-8):
+        self.weights, self.rate, self.least, self.step = weights, rate, least, 0  # slopes far below ``least`` move nothing
         self.first = {k: np.zeros_like(v) for k, v in weights.items()}
         self.second = {k: np.zeros_like(v) for k, v in weights.items()}
 
     def update(self, slopes: dict[str, np.ndarray], rows: dict[str, np.ndarray] | None = None) -> None:
-        """Move the weights down their slopes; of an array named in ``rows`` only those rows, as if the rest stood still."""
+        """Move the weights down their slopes; an array named in ``rows`` has slopes for those rows
+        only, and the rest of it stands still."""
         self.step += 1
+        scale = self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
         for k, slope in slopes.items():
-            at = (rows or {}).get(k, ...)
-            slope = slope[at]
-            self.first[k][at] += 0.1 * (slope - self.first[k][at])
-            self.second[k][at] += 0.01 * (slope * slope - self.second[k][at])
-            scale = self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
-            self.weights[k][at] -= scale * self.first[k][at] / (np.sqrt(self.second[k][at]) + 1e-8)
+            at = (rows or {}).get(k)
+            first, second = (m[k] if at is None else m[k].take(at, 0) for m in (self.first, self.second))
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope * slope - second)
+            if at is not None:
+                self.first[k][at], self.second[k][at] = first, second
+            self.weights[k][... if at is None else at] -= scale * first / (np.sqrt(second) + self.least)
 
 
 class ChunkNetwork:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import zlib
 from collections import Counter
 
@@ -73,6 +74,24 @@ def test_slopes():
         assert (losses[0] - losses[1]) / 2e-4 == pytest.approx(slopes[name][at], rel=0.01, abs=1e-5)
 
 
+def test_a_step_has_slopes_of_the_tokens_it_read_only():
+    rng = np.random.default_rng(4)
+    model = AttentionModel(5000)
+    model._classify(rng.integers(0, 5000, 9000))
+    seen, following = rng.integers(0, 5000, (2, 3, SPAN))
+    loss, every = model.learn(seen, following)
+    same, slopes, tokens = model._learn(seen, following)
+    assert same == loss and tokens.tolist() == sorted(set(seen.ravel().tolist()))
+    assert slopes["tokens"].shape == (len(tokens), model.width)
+    assert (every["tokens"][tokens] == slopes["tokens"]).all() and not np.delete(every["tokens"], tokens, 0).any()
+
+
+def test_subwords_have_the_ids_of_plain_merging(tokenizer):
+    quick = pickle.loads(pickle.dumps(language_model.Subwords(tokenizer.ranks)))
+    for text in ("", "Zwölf Boxkämpfer jagen Viktor", "qzxv" * 40, "a\n\n  b\t 's  ", "数据 🙂 \x00", "<|endoftext|>"):
+        assert quick.encode(text).tolist() == tokenizer.encode(text).tolist(), text
+
+
 def test_scores_each_token_once_and_learns_order():
     rng = np.random.default_rng(1)
     model = AttentionModel(50)
